@@ -9,7 +9,6 @@ rows without gaps.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +21,8 @@ from chartledger.operators.joins import in_panel, product_headers, with_articles
 from chartledger.operators.measures import sum_sales
 from chartledger.operators.ranking import desc_then, number_lines, rank_rows
 from chartledger.plans.defaults import PeriodNotReady, newest, previous_month_key, run_date
+from chartledger.plans.sqlfiles import newest_sql, sql_file
+from chartledger.sources.schemas import FACT_TABLES
 from chartledger.sources.warehouse import Warehouse, clean_facts, read_warehouse
 
 HEADER_COLUMNS = ["isrc", "artist", "title", "label", "distributor_short", "archive_no", "firm_code"]
@@ -127,38 +128,22 @@ def download_ranking_week_ch(spark: SparkSession, location: str, week: int | Non
 
 # Reference SQL (DuckDB) ----------------------------------------------------
 
-_SQL_DIR = os.path.dirname(__file__)
-
-
-def _sql(name: str) -> str:
-    with open(os.path.join(_SQL_DIR, name), encoding="utf-8") as fh:
-        return fh.read()
-
-
 def product_ranking_sql(spec: RankingSpec, period_sql: str) -> str:
     """The ranking report in DuckDB SQL, for comparison in tests."""
     panel = (
         "true" if spec.panel_excluded is None
         else f"r.panel_group is not null and r.panel_group not in ({', '.join(map(str, spec.panel_excluded))})"
     )
-    table = {"T": "day_facts", "W": "week_facts", "M": "month_facts"}[spec.grain]
-    return _sql("product_ranking.sql").format(
+    return sql_file(
+        "product_ranking",
         period=period_sql,
-        facts=table,
+        facts=FACT_TABLES[spec.grain],
         country=spec.country,
         channels=", ".join(map(str, spec.channels)),
         panel=panel,
     )
 
 
-def newest_sql(grain: str, country: int, feed: str | None = None) -> str:
-    feed_cond = f" and feed = '{feed}'" if feed else ""
-    return (
-        f"(select max(period_key) from loads where grain = '{grain}' and country_id = {country}"
-        f" and app_id = 12{feed_cond})"
-    )
-
-
 SQL = {
     "download_ranking_week_de": product_ranking_sql(WEEK_DE, newest_sql("W", DE, "D")),
     "download_ranking_day_de": product_ranking_sql(DAY_DE, newest_sql("T", DE, "D")),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 import math
 import os
@@ -36,7 +37,13 @@ def _norm(v):
     if hasattr(v, "tolist") and not isinstance(v, str):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
+        return (v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v).isoformat()
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return pd.Timestamp(v).isoformat()
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v).isoformat()
     return v
 
 
