@@ -6,7 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MEASURE_TYPE = "decimal(18,4)"
-ZERO = F.lit(0).cast(MEASURE_TYPE)
+
+
+def zero() -> Column:
+    """0 as a reporting measure."""
+    return F.lit(0).cast(MEASURE_TYPE)
 
 
 def measure(c) -> Column:
@@ -23,7 +27,7 @@ def sum_sales(df: DataFrame, keys, units: str = "units", revenue: str = "revenue
 
 def conditional_sum(value: str, cond: Column) -> Column:
     """Sum of ``value`` over rows meeting ``cond``; 0 when none does."""
-    return F.coalesce(F.sum(F.when(cond, F.col(value))), ZERO)
+    return F.coalesce(F.sum(F.when(cond, F.col(value))), zero())
 
 
 def pivot_channels(df: DataFrame, keys, channels: dict, values=("units", "revenue")) -> DataFrame:
