@@ -21,7 +21,7 @@ def col(c) -> Column:
 
 def day_key_to_date(key) -> Column:
     """``YYYYMMDD`` integer to a date (null for a key that is no real date)."""
-    return F.try_to_date(col(key).cast("string"), F.lit("yyyyMMdd"))
+    return F.try_to_date(col(key).cast("string"), "yyyyMMdd")
 
 
 def date_to_day_key(d) -> Column:

@@ -33,7 +33,7 @@ def release_date(raw) -> Column:
     """
     raw = col(raw)
     return F.when(raw.isin(*RELEASE_SENTINELS), F.lit(UNKNOWN_RELEASE).cast("date")).otherwise(
-        F.when(raw.rlike("^[0-9]{8}$"), F.try_to_date(raw, F.lit("yyyyMMdd")))
+        F.when(raw.rlike("^[0-9]{8}$"), F.try_to_date(raw, "yyyyMMdd"))
     )
 
 
