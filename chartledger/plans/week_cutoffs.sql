@@ -15,7 +15,7 @@ held as (
     select d.period_key, d.country_id, w.period_key as held_week
     from days d join weeks w
       on w.country_id = d.country_id
-     and strptime(cast(d.period_key as varchar), '%Y%m%d')::date - 6 between w.start_date and w.end_date
+     and try_strptime(cast(d.period_key as varchar), '%Y%m%d')::date - 6 between w.start_date and w.end_date
 )
 select h.period_key, h.country_id, l.feed, least(h.held_week, l.loaded_week) as cutoff_week, e.end_date as week_end
 from held h
