@@ -33,9 +33,7 @@ def latest_periods(loads: DataFrame) -> DataFrame:
     """Newest period per (country, app, grain, feed), with its load count and time."""
     keys = ["country_id", "app_id", "grain", "feed"]
     newest = loads.groupBy(*keys).agg(F.max("period_key").alias("latest"))
-    at_newest = loads.join(
-        newest, [loads[k].eqNullSafe(newest[k]) for k in keys] + [loads["period_key"] == newest["latest"]]
-    ).select(*[newest[k] for k in keys], "latest", loads["loaded_at"])
+    at_newest = loads.join(newest, keys).where(F.col("period_key") == F.col("latest"))
     return at_newest.groupBy(*keys, "latest").agg(
         F.count(F.lit(1)).alias("n_loads"), F.max("loaded_at").alias("last_loaded_at")
     )
