@@ -149,4 +149,5 @@ SQL = {
     "load_gaps": sql_file("load_gaps"),
     "late_fact_rows": sql_file("late_fact_rows"),
     "ready_download_days": sql_file("ready_download_days", country=DE),
+    "closed_month_check": sql_file("closed_month_check"),
 }

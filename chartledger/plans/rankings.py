@@ -152,3 +152,71 @@ SQL = {
     "download_ranking_month_at": product_ranking_sql(MONTH_AT, newest_sql("M", AT)),
     "download_ranking_week_ch": product_ranking_sql(WEEK_CH, newest_sql("W", CH)),
 }
+
+
+# Rankings of many periods and markets in one job ---------------------------
+
+ALL_PERIODS_COLUMNS = ["grain", "period_key", "country_id", "product_id", "rank", "units", "revenue"]
+
+
+def product_rankings(wh: Warehouse, grains=("W", "M"), channels=(PHYSICAL, DOWNLOAD)) -> DataFrame:
+    """Download-product ranks in every period and market of the given grains.
+
+    One scan per grain; the rank is computed per (grain, period, market) by
+    the distributed ranking, so a backfill of all periods is one job.
+    """
+    articles = wh.articles.where(catalog_filter(None, APP, feeds=["D"], runs=["DWN"]))
+    sums = None
+    for grain in grains:
+        facts = clean_facts(wh, grain, channels=list(channels))
+        facts = with_articles(facts, articles, ["product_id"])
+        facts = in_panel(facts, wh.retailers)
+        s = sum_sales(facts, ["period_key", "country_id", "product_id"]).withColumn("grain", F.lit(grain))
+        sums = s if sums is None else sums.unionByName(s)
+    ranked = rank_rows(sums, desc_then("units", "product_id"), by=["grain", "period_key", "country_id"])
+    return ranked.select(*ALL_PERIODS_COLUMNS)
+
+
+def product_rankings_all_periods(spark: SparkSession, location: str) -> DataFrame:
+    """Product ranks of every loaded week and month of every market (a backfill)."""
+    return product_rankings(read_warehouse(spark, location))
+
+
+WEEKLY_MARKETS = (WEEK_DE, WEEK_AT, WEEK_CH)
+
+
+def weekly_rankings(wh: Warehouse, week: int, specs=WEEKLY_MARKETS) -> DataFrame:
+    """The weekly rankings of several markets for one week, computed together.
+
+    Each market keeps its own panel rule; facts of all markets are read in
+    one scan and ranked per market.
+    """
+    countries = [s.country for s in specs]
+    facts = clean_facts(wh, "W", country=countries, first=week, last=week, channels=[PHYSICAL, DOWNLOAD])
+    panel = None
+    for spec in specs:
+        p = retailer_panel(wh.retailers, spec.panel_excluded, spec.country, APP)
+        panel = p if panel is None else panel.unionByName(p)
+    facts = in_panel(facts, panel)
+    articles = wh.articles.where(catalog_filter(countries, APP, feeds=["D"], runs=["DWN"]))
+    facts = with_articles(facts, articles, ["product_id"])
+    sums = sum_sales(facts, ["country_id", "product_id"])
+    ranked = rank_rows(sums, desc_then("units", "product_id"), by=["country_id"])
+    headers = product_headers(
+        wh.articles.where(F.col("country_id").isin(countries) & (F.col("app_id") == APP)),
+        by="suffix",
+        columns=[],
+    ).select("country_id", "product_id")
+    return ranked.join(headers, ["country_id", "product_id"], "left_semi").select(
+        "country_id", "rank", "product_id", "units", "revenue"
+    )
+
+
+def weekly_rankings_all_markets(spark: SparkSession, location: str, week: int | None = None) -> DataFrame:
+    """German, Austrian and Swiss weekly rankings of one week (default: newest German download week)."""
+    wh = read_warehouse(spark, location)
+    return weekly_rankings(wh, week or newest(wh, "W", DE, ["D"]))
+
+
+SQL["product_rankings_all_periods"] = sql_file("product_rankings_all_periods")
+SQL["weekly_rankings_all_markets"] = sql_file("weekly_rankings_all_markets", week=newest_sql("W", DE, "D"))

@@ -21,3 +21,18 @@ def newest_sql(grain: str, country: int, feed: str | None = None) -> str:
         f"(select max(period_key) from loads where grain = '{grain}' and country_id = {country}"
         f" and app_id = 12{feed_cond})"
     )
+
+
+def exact_price_sql(revenue: str = "revenue", units: str = "units") -> str:
+    """DuckDB: revenue / units rounded half away from zero to 4 decimals, 0 without units.
+
+    Worked in integers of 1/10000 so that no floating-point step can move a
+    tie; both sums have 4 decimals.
+    """
+    r = f"cast({revenue} * 10000 as hugeint)"
+    u = f"cast({units} * 10000 as hugeint)"
+    q = f"((2 * abs({r}) * 10000 + abs({u})) // (2 * abs({u})))"
+    return (
+        f"cast(case when {units} = 0 then 0 else "
+        f"cast(sign({r}) * sign({u}) * {q} as decimal(38,0)) * 0.0001 end as decimal(18,4))"
+    )
