@@ -61,22 +61,24 @@ def ranked_products(wh: Warehouse, spec: RankingSpec, first: int, last: int | No
     return rank_rows(sums, desc_then("units", "product_id"), by=["period_key"])
 
 
-def describe_products(ranked: DataFrame, wh: Warehouse, country: int) -> DataFrame:
+def describe_products(ranked: DataFrame, wh: Warehouse, country: int, extra_columns=()) -> DataFrame:
     """Attach header attributes; products without a header drop out."""
     headers = product_headers(
         wh.articles.where((F.col("country_id") == country) & (F.col("app_id") == APP)),
         by="suffix",
-        columns=HEADER_COLUMNS,
+        columns=[*HEADER_COLUMNS, *extra_columns],
     ).drop("country_id", "app_id", "article_id")
     return ranked.join(headers, "product_id", "inner")
 
 
-def product_ranking(wh: Warehouse, spec: RankingSpec, period: int) -> DataFrame:
-    """The ranking report of one period."""
+def product_ranking(wh: Warehouse, spec: RankingSpec, period: int, extra_columns=()) -> DataFrame:
+    """The ranking report of one period (``extra_columns``: more header attributes)."""
     ranked = ranked_products(wh, spec, period)
-    described = describe_products(ranked, wh, spec.country)
+    described = describe_products(ranked, wh, spec.country, extra_columns)
     numbered = number_lines(described, "rank", by=["period_key"])
-    return numbered.withColumn("avg_price", average_price("revenue", "units")).select(*RANKING_COLUMNS)
+    return numbered.withColumn("avg_price", average_price("revenue", "units")).select(
+        *RANKING_COLUMNS, *extra_columns
+    )
 
 
 def closed_month(wh: Warehouse, country: int, feed: str = "D") -> int:
