@@ -77,3 +77,63 @@ def delivered_files(path: str) -> list[str]:
 def read_lines(spark, path: str, encoding: str = UTF8) -> DataFrame:
     """Read delivered lines back (one string column ``line``), for checks."""
     return spark.read.option("encoding", encoding).option("lineSep", "\n").text(path)
+
+
+# The delivery archive ------------------------------------------------------------
+
+ARCHIVE_KEYS = ["report", "country_id", "grain", "recipient", "period_key"]
+
+
+def archive_lines(lines: DataFrame, path: str, compression: str = "zstd") -> None:
+    """Keep delivered lines per report, market, grain, recipient and period.
+
+    ``lines`` holds ``ARCHIVE_KEYS`` plus ``line_no`` and ``line``. The write
+    replaces only the partitions present in ``lines`` (dynamic partition
+    overwrite), so a rerun of one period leaves every other period as it
+    was; a run that fails before its commit leaves the previous lines in
+    place. Files are compressed.
+    """
+    out = lines.select(*ARCHIVE_KEYS, "line_no", "line").repartition(*ARCHIVE_KEYS)
+    out = out.sortWithinPartitions(*ARCHIVE_KEYS, "line_no")
+    (
+        out.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("compression", compression)
+        .partitionBy(*ARCHIVE_KEYS)
+        .parquet(path)
+    )
+
+
+def read_archive(spark, path: str) -> DataFrame:
+    """The archived lines, with their partition columns."""
+    schema = "line_no int, line string, report string, country_id int, grain string, recipient string, period_key int"
+    return spark.read.schema(schema).parquet(path).select(*ARCHIVE_KEYS, "line_no", "line")
+
+
+# Delivery progress ---------------------------------------------------------------
+
+def record_delivered(spark, path: str, report: str, country_id: int, grain: str, period_key: int) -> None:
+    """Append a delivery mark; called only after every write of the period succeeded."""
+    mark = spark.createDataFrame(
+        [(report, country_id, grain, period_key)], "report string, country_id int, grain string, period_key int"
+    ).withColumn("delivered_at", F.current_timestamp())
+    mark.write.mode("append").parquet(path)
+
+
+def delivered_mark(spark, path: str, report: str, country_id: int, grain: str) -> int | None:
+    """The newest period delivered for a report, market and grain (None if never)."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        marks = spark.read.schema(
+            "report string, country_id int, grain string, period_key int, delivered_at timestamp"
+        ).parquet(path)
+        marks.limit(1).collect()
+    except AnalysisException:
+        return None
+    row = (
+        marks.where((F.col("report") == report) & (F.col("country_id") == country_id) & (F.col("grain") == grain))
+        .agg(F.max("period_key").alias("p"))
+        .first()
+    )
+    return None if row is None or row.p is None else int(row.p)
