@@ -50,10 +50,17 @@ MONTH_AT = RankingSpec(AT, "M", channels=(DOWNLOAD,))
 WEEK_CH = RankingSpec(CH, "W")
 
 
-def ranked_products(wh: Warehouse, spec: RankingSpec, first: int, last: int | None = None) -> DataFrame:
-    """Per (period, product): unit and revenue sums, ranked within the period."""
+def ranked_products(
+    wh: Warehouse, spec: RankingSpec, first: int, last: int | None = None, periods=None
+) -> DataFrame:
+    """Per (period, product): unit and revenue sums, ranked within the period.
+
+    ``periods`` restricts the range [first, last] to a list of periods.
+    """
     last = first if last is None else last
     facts = clean_facts(wh, spec.grain, country=spec.country, first=first, last=last, channels=spec.channels)
+    if periods is not None:
+        facts = facts.where(F.col("period_key").isin([int(p) for p in periods]))
     facts = in_panel(facts, retailer_panel(wh.retailers, spec.panel_excluded, spec.country, APP))
     articles = wh.articles.where(catalog_filter(spec.country, APP, feeds=["D"], runs=["DWN"]))
     facts = with_articles(facts, articles, ["product_id"])
@@ -81,6 +88,17 @@ def product_ranking(wh: Warehouse, spec: RankingSpec, period: int, extra_columns
     )
 
 
+def product_rankings_for(wh: Warehouse, spec: RankingSpec, periods, extra_columns=()) -> DataFrame:
+    """The ranking reports of several periods in one job (ranks and line numbers per period)."""
+    periods = sorted({int(p) for p in periods})
+    ranked = ranked_products(wh, spec, periods[0], periods[-1], periods)
+    described = describe_products(ranked, wh, spec.country, extra_columns)
+    numbered = number_lines(described, "rank", by=["period_key"])
+    return numbered.withColumn("avg_price", average_price("revenue", "units")).select(
+        *RANKING_COLUMNS, *extra_columns
+    )
+
+
 def closed_month(wh: Warehouse, country: int, feed: str = "D") -> int:
     """Newest loaded month, accepted only when it is the month before the run date."""
     month = newest(wh, "M", country, [feed])

@@ -69,10 +69,18 @@ def region_names(wh: Warehouse, country: int = DE) -> DataFrame:
 
 def regional_split(wh: Warehouse, day: int, country: int = DE) -> DataFrame:
     """The regional report of one day, ranked over all work-region pairs by combined revenue."""
-    sums = region_sales(wh, day, day, country)
+    return regional_split_days(wh, [day], country).drop("period_key")
+
+
+def regional_split_days(wh: Warehouse, days, country: int = DE) -> DataFrame:
+    """The regional reports of several days in one job; each day ranks alone."""
+    days = sorted({int(d) for d in days})
+    sums = region_sales(wh, days[0], days[-1], country).where(F.col("period_key").isin(days))
     sums = sums.withColumn("_revenue", F.col("phys_revenue") + F.col("dl_revenue"))
     ranked = rank_rows(
-        sums, [F.col("_revenue").desc(), F.col("work_id").asc_nulls_last(), F.col("region_id").asc_nulls_last()]
+        sums,
+        [F.col("_revenue").desc(), F.col("work_id").asc_nulls_last(), F.col("region_id").asc_nulls_last()],
+        by=["period_key"],
     )
     headers = work_headers(
         wh.articles.where((F.col("country_id") == country) & (F.col("app_id") == APP)),
@@ -81,7 +89,7 @@ def regional_split(wh: Warehouse, day: int, country: int = DE) -> DataFrame:
     ).drop("country_id", "app_id", "article_id")
     out = ranked.join(headers, "work_id", "inner").join(region_names(wh, country), "region_id", "left")
     out = out.withColumn("release_date", release_date_trimmed("release_date_raw"))
-    return out.select(*REPORT_COLUMNS)
+    return out.select("period_key", *REPORT_COLUMNS)
 
 
 def newest_ready_day(spark: SparkSession, location: str) -> int:

@@ -38,9 +38,9 @@ def write_lines(
 ) -> None:
     """Write rendered lines, one ordered file per combination of ``by``.
 
-    With ``crlf`` each line ends in CR LF, otherwise LF. ``mode`` is a
-    DataFrame writer mode; with ``partitionOverwriteMode=dynamic`` an
-    overwrite replaces only the deliveries present in ``lines``.
+    With ``crlf`` each line ends in CR LF, otherwise LF. An overwrite
+    replaces only the delivery folders present in ``lines`` (dynamic
+    partition overwrite), so rerunning one period leaves the others alone.
     """
     by = list(by)
     text = F.regexp_replace(F.col("line"), "[\u0000\u0001]", " ")
@@ -49,6 +49,7 @@ def write_lines(
     out = out.sortWithinPartitions(*by, "line_no").drop("line_no")
     writer = (
         out.write.mode(mode)
+        .option("partitionOverwriteMode", "dynamic")
         .option("sep", _UNUSED_SEP)
         .option("quote", _NO_QUOTE)
         .option("escapeQuotes", "false")
@@ -112,10 +113,12 @@ def read_archive(spark, path: str) -> DataFrame:
 
 # Delivery progress ---------------------------------------------------------------
 
-def record_delivered(spark, path: str, report: str, country_id: int, grain: str, period_key: int) -> None:
-    """Append a delivery mark; called only after every write of the period succeeded."""
+def record_delivered(spark, path: str, report: str, country_id: int, grain: str, period_key) -> None:
+    """Append delivery marks (one period or a list); call only after every write succeeded."""
+    periods = period_key if isinstance(period_key, (list, tuple)) else [period_key]
     mark = spark.createDataFrame(
-        [(report, country_id, grain, period_key)], "report string, country_id int, grain string, period_key int"
+        [(report, country_id, grain, int(p)) for p in periods],
+        "report string, country_id int, grain string, period_key int",
     ).withColumn("delivered_at", F.current_timestamp())
     mark.write.mode("append").parquet(path)
 
