@@ -79,6 +79,12 @@ def is_valid_day_key(day_key) -> Column:
     return (k >= 10000101) & (k <= 99991231) & day_key_to_date(k).isNotNull()
 
 
+def is_valid_period_key(grain: str, key) -> Column:
+    """The key names a real period of its grain: ``T`` day, ``W`` chart week, ``M`` month."""
+    checks = {"T": is_valid_day_key, "W": is_valid_week_key, "M": is_valid_month_key}
+    return checks[grain](key)
+
+
 # Months --------------------------------------------------------------------
 
 def month_first_day(month_key) -> Column:

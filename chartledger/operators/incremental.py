@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartledger.functions.calendar import is_valid_period_key
 from chartledger.operators.joins import small
 
 
@@ -24,8 +25,13 @@ def loads_of(loads: DataFrame, grain: str, country=None, feeds=None, app: int |
 
 
 def latest_period(loads: DataFrame, grain: str, country=None, feeds=None) -> int | None:
-    """Newest period key loaded for a grain, market and feed set (a scalar)."""
-    row = loads_of(loads, grain, country, feeds).agg(F.max("period_key").alias("p")).first()
+    """Newest period loaded for a grain, market and feed set (a scalar).
+
+    Keys that name no real period of the grain (a day key filed as a week,
+    say) are not periods a report can be run for, and are skipped.
+    """
+    rows = loads_of(loads, grain, country, feeds).where(is_valid_period_key(grain, F.col("period_key")))
+    row = rows.agg(F.max("period_key").alias("p")).first()
     return None if row is None else row.p
 
 

@@ -14,12 +14,22 @@ def sql_file(name: str, **params) -> str:
     return text.format(**params) if params else text
 
 
+# DuckDB tests that a key names a real period of its grain.
+VALID_PERIOD_SQL = {
+    "T": "(period_key between 10000101 and 99991231"
+         " and try_strptime(cast(period_key as varchar), '%Y%m%d') is not null)",
+    "W": "(period_key between 100001 and 999953 and period_key % 100 between 1 and"
+         " week(make_date(cast(least(greatest(period_key // 100, 1), 9999) as integer), 12, 28)))",
+    "M": "(period_key between 100001 and 999912 and period_key % 100 between 1 and 12)",
+}
+
+
 def newest_sql(grain: str, country: int, feed: str | None = None) -> str:
-    """DuckDB scalar subquery: newest period loaded for a grain, market and feed."""
+    """DuckDB scalar subquery: newest real period loaded for a grain, market and feed."""
     feed_cond = f" and feed = '{feed}'" if feed else ""
     return (
         f"(select max(period_key) from loads where grain = '{grain}' and country_id = {country}"
-        f" and app_id = 12{feed_cond})"
+        f" and app_id = 12{feed_cond} and {VALID_PERIOD_SQL[grain]})"
     )
 
 
