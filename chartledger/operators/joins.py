@@ -5,7 +5,8 @@ hint: adaptive execution broadcasts a side only after measuring it below
 ``spark.sql.autoBroadcastJoinThreshold`` and otherwise runs a sort-merge join,
 splitting skewed partitions (a hot article) on the way. Only tables that are
 fixed configuration (ownership, blocklist, load log, calendars, chart
-editions) are broadcast explicitly, and only after counting them.
+editions) are broadcast explicitly, and only when the optimizer's size
+estimate proves them small.
 """
 
 from __future__ import annotations
@@ -17,17 +18,35 @@ MARKET = ["country_id", "app_id"]
 ARTICLE_KEY = MARKET + ["article_id"]
 RETAILER_KEY = MARKET + ["retailer_id"]
 
-# Largest row count of a table that is broadcast on an explicit hint.
+# Largest estimated size of a table that is broadcast on an explicit hint.
+SMALL_TABLE_BYTES = 32 * 1024 * 1024
+
+# Largest row count, bounded by construction (a top-n key list), that is
+# broadcast on an explicit hint.
 SMALL_TABLE_ROWS = 200_000
 
 
-def small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """Broadcast hint for a table proven to hold at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df``'s result, without running a job.
+
+    For scans of Parquet files the estimate is derived from the file sizes
+    (filters and projections only shrink the real result), so it bounds the
+    real size from above; ``None`` when the optimizer has no estimate.
+    """
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
+
+
+def small(df: DataFrame, max_bytes: int = SMALL_TABLE_BYTES) -> DataFrame:
+    """Broadcast hint for a table whose estimated size is at most ``max_bytes``.
 
-    The proof is a bounded count (it never reads more than ``max_rows + 1``
-    rows). A larger table is returned unhinted and joined by sort-merge.
+    A larger or unknown size leaves the join to adaptive execution, which
+    broadcasts only after measuring the real size and otherwise sort-merges.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    size = estimated_bytes(df)
+    if size is not None and size <= max_bytes:
         return F.broadcast(df)
     return df
 

@@ -11,6 +11,32 @@ from pyspark.sql import SparkSession
 _local_roots: dict = {}
 
 
+# Settings for running the reports on a large cluster: adaptive execution
+# re-plans joins and partition counts from runtime sizes and splits skewed
+# join partitions (one article carries a large share of all fact rows);
+# shuffle partitions start high and are coalesced to the advisory size;
+# file splits are sized so a task reads a few hundred megabytes; file
+# writes replace only the partitions they touch.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def configure(builder: SparkSession.Builder, conf: dict | None = None) -> SparkSession.Builder:
+    """Apply ``CLUSTER_CONF`` (or ``conf``) to a session builder."""
+    for key, value in (conf or CLUSTER_CONF).items():
+        builder = builder.config(key, value)
+    return builder
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder for checkpoints, stream state and written tables.
 
