@@ -42,10 +42,16 @@ def read_table(spark: SparkSession, path: str, schema: StructType, name: str) ->
     return check_schema(spark.read.parquet(path), schema, name)
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 @dataclass
 class Warehouse:
     """The star-schema tables of one warehouse location.
 
+    ``location`` is a folder holding ``<table>.parquet``, or
+    ``catalog:<database>`` for tables registered in the session catalog
+    (``catalog:`` alone reads the current database and temporary views).
     Tables are opened on first use; a table is a lazy DataFrame, so a report
     reads only the columns and row groups its plan needs.
     """
@@ -56,8 +62,13 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            path = os.path.join(self.location, f"{name}.parquet")
-            self._cache[name] = read_table(self.spark, path, TABLES[name], name)
+            if self.location.startswith(CATALOG_PREFIX):
+                database = self.location[len(CATALOG_PREFIX):]
+                qualified = f"{database}.{name}" if database else name
+                self._cache[name] = check_schema(self.spark.table(qualified), TABLES[name], name)
+            else:
+                path = os.path.join(self.location, f"{name}.parquet")
+                self._cache[name] = read_table(self.spark, path, TABLES[name], name)
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
