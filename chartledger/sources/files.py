@@ -40,9 +40,12 @@ def write_lines(
 
     With ``crlf`` each line ends in CR LF, otherwise LF. An overwrite
     replaces only the delivery folders present in ``lines`` (dynamic
-    partition overwrite), so rerunning one period leaves the others alone.
+    partition overwrite), so rerunning one period leaves the others alone;
+    without ``by`` the target must not exist yet.
     """
     by = list(by)
+    if not by and mode == "overwrite":
+        mode = "errorifexists"
     text = F.regexp_replace(F.col("line"), "[\u0000\u0001]", " ")
     out = lines.select(*by, "line_no", text.alias("line"))
     out = out.repartition(*by) if by else out.coalesce(1)
@@ -80,6 +83,20 @@ def read_lines(spark, path: str, encoding: str = UTF8) -> DataFrame:
     return spark.read.option("encoding", encoding).option("lineSep", "\n").text(path)
 
 
+def replace_partitions(df: DataFrame, path: str, by: list[str]) -> None:
+    """Write ``df`` partitioned by ``by``, replacing only the partitions present in ``df``.
+
+    Partitions the write does not touch, and anything else under ``path``,
+    stay as they are.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*by)
+        .parquet(path)
+    )
+
+
 # The delivery archive ------------------------------------------------------------
 
 ARCHIVE_KEYS = ["report", "country_id", "grain", "recipient", "period_key"]

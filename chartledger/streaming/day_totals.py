@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from chartledger.config import APP
 from chartledger.operators.measures import measure, zero
 from chartledger.sources.schemas import FACTS
-from chartledger.streaming.common import read_stream, replace_partitions, run, store_batch, stored_rows
+from chartledger.sources.files import replace_partitions
+from chartledger.streaming.common import read_stream, run, store_batch, stored_rows
 
 TOTALS_SCHEMA = "country_id int, channel_id int, units decimal(18,4), revenue decimal(18,4), rows bigint, period_key int"
 

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartledger.sources.schemas import LOADS
+from chartledger.sources.files import replace_partitions
 from chartledger.streaming.common import read_stream, run
 
 GROUP = ["country_id", "app_id", "grain", "feed"]
-STATUS_SCHEMA = "country_id int, app_id int, grain string, feed string, latest int, n_loads bigint"
+STATUS_SCHEMA = "country_id int, app_id int, feed string, latest int, n_loads bigint, grain string"
 
 
 def latest_from_counts(counts: DataFrame) -> DataFrame:
@@ -30,11 +31,11 @@ def start_load_status(spark: SparkSession, source: str, output: str, checkpoint:
     counts = loads.groupBy(*GROUP, "period_key").agg(F.count(F.lit(1)).alias("n"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        latest_from_counts(batch).write.mode("overwrite").parquet(output)
+        replace_partitions(latest_from_counts(batch), output, ["grain"])
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(write)
     return run(writer, checkpoint, available_now)
 
 
 def read_status(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.schema(STATUS_SCHEMA).parquet(output)
+    return spark.read.schema(STATUS_SCHEMA).parquet(output).select(*GROUP, "latest", "n_loads")
