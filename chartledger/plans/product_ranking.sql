@@ -26,7 +26,7 @@ header_ids as (
     group by 1
 ),
 headers as (
-    select h.pid, a.isrc, a.artist, a.title, a.label, a.distributor_short, a.archive_no, a.firm_code
+    select h.pid, a.isrc, a.artist, a.title, a.label, a.distributor_short, a.archive_no, a.firm_code{header_extra}
     from header_ids h
     join articles a on a.country_id = {country} and a.app_id = 12 and a.article_id = h.article_id
 )
@@ -34,5 +34,5 @@ select r.period_key, cast(r.rank as integer) as rank,
        cast(row_number() over (order by r.rank) as integer) as line_no,
        r.product_id, h.isrc, h.artist, h.title, h.label, h.distributor_short, h.archive_no, h.firm_code,
        cast(r.units as decimal(18,4)) as units, cast(r.revenue as decimal(18,4)) as revenue,
-       cast(case when r.units = 0 then 0 else r.revenue / r.units end as decimal(18,4)) as avg_price
+       cast(case when r.units = 0 then 0 else r.revenue / r.units end as decimal(18,4)) as avg_price{select_extra}
 from ranked r join headers h on h.pid = r.product_id

@@ -148,7 +148,7 @@ def download_ranking_week_ch(spark: SparkSession, location: str, week: int | Non
 
 # Reference SQL (DuckDB) ----------------------------------------------------
 
-def product_ranking_sql(spec: RankingSpec, period_sql: str) -> str:
+def product_ranking_sql(spec: RankingSpec, period_sql: str, extra_columns=()) -> str:
     """The ranking report in DuckDB SQL, for comparison in tests."""
     panel = (
         "true" if spec.panel_excluded is None
@@ -161,6 +161,8 @@ def product_ranking_sql(spec: RankingSpec, period_sql: str) -> str:
         country=spec.country,
         channels=", ".join(map(str, spec.channels)),
         panel=panel,
+        header_extra="".join(f", a.{c}" for c in extra_columns),
+        select_extra="".join(f", h.{c}" for c in extra_columns),
     )
 
 
