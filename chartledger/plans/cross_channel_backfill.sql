@@ -4,6 +4,7 @@
 -- after it), ranked by the day's revenue over all works.
 with params as (
     select distinct period_key as d from loads where grain = 'T' and country_id = 1054 and app_id = 12
+      and {valid_day}
     order by d desc limit {k}
 ),
 arts as (
