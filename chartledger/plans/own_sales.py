@@ -12,7 +12,7 @@ from chartledger.config import APP, AT, CH, DE, DOWNLOAD, PANEL_EXCLUDED_A, PHYS
 from chartledger.functions.cleaning import average_price, format_code_4, genre_code_short
 from chartledger.operators.disclosure import fan_out, mask_unless, own_rows
 from chartledger.operators.filters import catalog_filter, retailer_panel
-from chartledger.operators.joins import ARTICLE_KEY, in_panel, small, with_articles
+from chartledger.operators.joins import in_panel, small, with_articles
 from chartledger.operators.measures import sum_sales
 from chartledger.plans.defaults import newest
 from chartledger.plans.sqlfiles import newest_sql, sql_file

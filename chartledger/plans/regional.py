@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chartledger.config import APP, DE, DOWNLOAD, PANEL_EXCLUDED_B, PHYSICAL, REGION_MERGES
 from chartledger.functions.cleaning import release_date_trimmed
-from chartledger.operators.filters import catalog_filter, retailer_panel
+from chartledger.operators.filters import catalog_filter
 from chartledger.operators.joins import with_articles, with_retailers, work_headers
 from chartledger.operators.measures import measure, merge_regions, zero
 from chartledger.operators.ranking import rank_rows
