@@ -26,8 +26,9 @@ def rank_rows(df: DataFrame, order, by=(), name: str = "rank") -> DataFrame:
     """Add ``name`` = 1, 2, ... in ``order`` within each ``by`` group.
 
     ``order`` is a list of sort columns (``F.desc("units")``, ...) that must
-    make every row unique within its group. The per-partition count table has
-    at most (partitions + groups) rows and is broadcast.
+    make every row unique within its group. ``by`` holds keys of bounded
+    cardinality (periods, markets, spans, recipients): the per-partition
+    count table has at most (partitions + groups) rows and is broadcast.
     """
     by = list(by)
     sort_cols = [F.col(c).asc_nulls_first() for c in by] + list(order)
