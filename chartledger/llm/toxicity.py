@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +35,9 @@ MAX_DOCUMENTS = 20_000
 #: Words and stems in a model, at most; the most significant ones stay.
 MAX_TERMS = 50_000
 #: Standard deviations by which a term's log-odds exceed zero.
-SIGNIFICANT = 3.5
+SIGNIFICANT = 3.0
+#: Least log-odds of a term: common words that differ a little say nothing about a passage.
+LEAST_ODDS = 2.5
 #: Documents' worth of corpus frequencies in the prior.
 PRIOR = 10.0
 #: Expected number of clean passages as good, below which a passage counts.
@@ -101,6 +104,15 @@ def maximal_segments(hits: list[tuple[int, float]], cost: float) -> list[tuple[f
     return [(after - before, start, end) for before, after, start, end, _ in found]
 
 
+def _least_shingle(texts: pd.Series) -> pd.Series:
+    """The smallest hash of five words in a row, which most near copies share."""
+    least = []
+    for text in texts:
+        words = letter_words(text)
+        least.append(min((xxhash.xxh64_intdigest(b" ".join(words[k : k + 5])) >> 1 for k in range(max(1, len(words) - 4)))))
+    return pd.Series(least, dtype="int64")
+
+
 def _count_terms(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Documents that hold each term, by label; the empty term counts words."""
     for part in parts:
@@ -135,12 +147,14 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 def fit(labelled: DataFrame) -> Model:
-    """A model from (doc_id, text, toxic), of which ``MAX_DOCUMENTS`` rows at most should be given.
+    """A model from (text, toxic), of which ``MAX_DOCUMENTS`` rows at most should be given.
 
-    Three quarters choose the terms, the rest calibrates the passages.
+    Three quarters choose the terms, the rest calibrates the passages. Of near
+    copies one counts, or the words of a text copied often would look toxic.
     """
-    rows = cut(labelled.select("doc_id", F.col("text").cast("binary").alias("text"), "toxic").dropDuplicates(["text"]))
-    learn = F.pmod(F.xxhash64("text"), F.lit(4)) != 0
+    texts = labelled.select(F.col("text").cast("binary").alias("text"), "toxic")
+    rows = cut(texts.withColumn("shingle", F.pandas_udf(_least_shingle, "long")("text")).dropDuplicates(["shingle"]))
+    learn = F.pmod(F.xxhash64("shingle"), F.lit(4)) != 0
     docs = rows.where(learn).agg(F.sum(1 - F.col("toxic")).alias("clean"), F.sum("toxic").alias("toxic")).first()
     if not docs.toxic or not docs.clean:
         return Model({}, offset=math.log(((docs.toxic or 0) + 0.5) / ((docs.clean or 0) + 0.5)))
@@ -153,7 +167,7 @@ def fit(labelled: DataFrame) -> Model:
     spread = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
     terms = (
         counts.where(F.octet_length("term") > 0).select("term", "clean", "toxic", odds.alias("odds"), (odds / spread).alias("z"))
-        .where(F.col("z") >= SIGNIFICANT).orderBy(F.desc("z"), "term").limit(MAX_TERMS).collect()
+        .where((F.col("z") >= SIGNIFICANT) & (F.col("odds") >= LEAST_ODDS)).orderBy(F.desc("z"), "term").limit(MAX_TERMS).collect()
     )
     words = counts.where(F.octet_length("term") == 0).first()
     # The share of words that are in the list, in toxic and in clean documents.
