@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartledger.session import shared_dir
 
@@ -36,6 +37,15 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def small(df: DataFrame, rows: int = 100_000) -> DataFrame:
+    """``df``, to be sent to every task of a join if it has at most so many (short) rows.
+
+    For tables that are already computed. Larger ones stay as they are, and
+    Spark shuffles both sides and splits keys with many rows.
+    """
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
 def letter_words(text: bytes | None) -> list[bytes]:
     """Lower-cased runs of letters and digits of a UTF-8 text; none for null."""
     return text.translate(_LETTERS).split() if text else []

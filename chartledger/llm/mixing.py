@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartledger.llm.common import SPACED_WORD, cut, table
+from chartledger.llm.common import SPACED_WORD, cut, small, table
 
 #: Weights of the sources in the order of their names, repeating.
 WEIGHTS = (3, 1, 2)
@@ -116,7 +116,7 @@ def copies(sized: DataFrame, key: str = "doc_id", source: str = "source", words:
     goal = goals.select(F.col("mix_source").alias("goal_source"), "source_size", "target", "n")
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     open_ = (
-        units.join(goal, F.col("mix_source").eqNullSafe(F.col("goal_source")))
+        units.join(small(goal), F.col("mix_source").eqNullSafe(F.col("goal_source")))
         .withColumn("whole", F.floor(expected + NEAR))
         .withColumn("part", F.greatest(F.lit(0.0), expected - F.col("whole")))
         .withColumn("blocks", F.ceil(F.col("n") / BLOCK))

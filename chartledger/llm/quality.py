@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartledger.llm.common import cut, table
+from chartledger.llm.common import cut, small, table
 
 WINDOW = 5
 MIN_WORDS = 10
@@ -109,7 +109,7 @@ def judge(measured: DataFrame, host: str = "source") -> DataFrame:
     """``measured`` with ``host_rate`` and ``kept``; false if the document or its host fails."""
     rates = host_rates(measured, host).select("judged_host", F.col("rate").alias("host_rate"))
     return (
-        measured.join(rates, F.col(host).eqNullSafe(F.col("judged_host")), "left")
+        measured.join(small(rates), F.col(host).eqNullSafe(F.col("judged_host")), "left")
         .drop("judged_host")
         .withColumn("kept", ~F.col("base_failed") & (F.col("host_rate") <= MAX_HOST_RATE))
     )
