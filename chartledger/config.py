@@ -48,7 +48,3 @@ UNKNOWN_RELEASE = "1980-01-01"
 
 # Fiscal years start in April.
 FISCAL_START_MONTH = 4
-
-# Most recipients a fan-out accepts; the ownership list is a small
-# configuration table, and fan-out multiplies report rows by its size.
-MAX_RECIPIENTS = 10_000

@@ -35,6 +35,11 @@ def chart_week_of(d) -> Column:
     return (F.extract(F.lit("YEAROFWEEK"), shifted) * 100 + F.weekofyear(shifted)).cast("int")
 
 
+def iso_week_key(d) -> Column:
+    """``YYYYWW`` of a date's ISO year and week."""
+    return (F.extract(F.lit("YEAROFWEEK"), col(d)) * 100 + F.weekofyear(col(d))).cast("int")
+
+
 def iso_monday(week_key) -> Column:
     """Monday of the ISO week named by ``YYYYWW``."""
     k = col(week_key)

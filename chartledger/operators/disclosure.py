@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartledger.config import MAX_RECIPIENTS
 from chartledger.operators.joins import small
 
 
@@ -34,27 +33,13 @@ def own_rows(df: DataFrame, ownership: DataFrame, key_kind: str) -> DataFrame:
     return df.join(codes, code_column(key_kind) == F.col("_owned_code"), "inner").drop("_owned_code")
 
 
-def recipients(ownership: DataFrame) -> list[str]:
-    """The delivery list: distinct recipients of the ownership table.
-
-    The list is configuration and is read to the driver; its size is
-    checked because every fanned-out report row is repeated per recipient.
-    """
-    rows = ownership.select("recipient").distinct().limit(MAX_RECIPIENTS + 1).collect()
-    if len(rows) > MAX_RECIPIENTS:
-        raise ValueError(f"more than {MAX_RECIPIENTS} recipients in the ownership table")
-    return sorted(r.recipient for r in rows)
-
-
 def fan_out(df: DataFrame, ownership: DataFrame, key_kind: str) -> DataFrame:
     """Repeat every row once per recipient and flag the rows it owns.
 
-    The recipient list is a literal array exploded per row, so the fan-out
-    is a narrow generator; the ownership flag is an equi-join on
-    (recipient, code) against the broadcast ownership pairs.
+    Every recipient gets the whole report, so its rows meet the whole
+    recipient list; the ownership flag is an equi-join on (recipient, code).
     """
-    names = recipients(ownership)
-    out = df.withColumn("recipient", F.explode(F.array(*[F.lit(n) for n in names])))
+    out = df.crossJoin(small(ownership.select("recipient").distinct()))
     codes = small(owned_codes(ownership, key_kind)).withColumn("_owned", F.lit(True))
     codes = codes.withColumnRenamed("recipient", "_owner")
     out = out.join(

@@ -21,10 +21,6 @@ RETAILER_KEY = MARKET + ["retailer_id"]
 # Largest estimated size of a table that is broadcast on an explicit hint.
 SMALL_TABLE_BYTES = 32 * 1024 * 1024
 
-# Largest row count, bounded by construction (a top-n key list), that is
-# broadcast on an explicit hint.
-SMALL_TABLE_ROWS = 200_000
-
 
 def estimated_bytes(df: DataFrame) -> int | None:
     """The optimizer's size estimate of ``df``'s result, without running a job.

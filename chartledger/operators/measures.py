@@ -61,26 +61,17 @@ def merge_regions(region_col: str, merges: dict) -> Column:
 
 # Copies of a group -------------------------------------------------------------
 
-# Most copies of one group generated by a single task.
-COPIES_PER_TASK = 100_000
+# Copies that are numbered at a time.
+CHUNK = 100_000
 
 
-def expand_copies(df: DataFrame, count: str, index: str = "_copy", per_task: int = COPIES_PER_TASK) -> DataFrame:
+def expand_copies(df: DataFrame, count: str, index: str = "_copy", chunk: int = CHUNK) -> DataFrame:
     """One row per copy: each row repeated ``count`` times, numbered 1..count in ``index``.
 
-    Groups of at most ``per_task`` copies are expanded where they are.
-    Larger groups are first cut into chunks of ``per_task`` copies; only
-    those chunk rows (few) are spread round robin over all tasks and then
-    expanded, so a group that holds a large share of all rows is generated
-    by many tasks instead of one.
+    Copies are generated as they are read, in chunks, so a row with any
+    number of copies needs no more memory than one chunk of numbers.
     """
     n = F.col(count).cast("long")
-    small_groups = df.where(n <= per_task).withColumn(index, F.explode(F.sequence(F.lit(1).cast("long"), n)))
-    large = df.where(n > per_task).withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / per_task).cast("long")))
-    )
-    large = large.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    first = F.col("_chunk") * per_task + 1
-    last = F.least(n, (F.col("_chunk") + 1) * per_task)
-    large = large.withColumn(index, F.explode(F.sequence(first, last))).drop("_chunk")
-    return small_groups.unionByName(large)
+    chunks = df.withColumn("_first", F.explode(F.sequence(F.lit(1).cast("long"), n, F.lit(chunk).cast("long"))))
+    last = F.least(n, F.col("_first") + chunk - 1)
+    return chunks.withColumn(index, F.explode(F.sequence("_first", last))).drop("_first")

@@ -35,6 +35,11 @@ def rank_rows(df: DataFrame, order, by=(), name: str = "rank") -> DataFrame:
     numbered = df.orderBy(*sort_cols).withColumn("_mid", F.monotonically_increasing_id())
     shared_dir(df.sparkSession)
     numbered = numbered.checkpoint(eager=True)
+    return _positions(numbered, by, name)
+
+
+def _positions(numbered: DataFrame, by: list, name: str) -> DataFrame:
+    """``name`` from the ids ``_mid`` that each task has given its rows in order."""
     numbered = numbered.withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     )
@@ -52,8 +57,24 @@ def rank_rows(df: DataFrame, order, by=(), name: str = "rank") -> DataFrame:
     return out.drop("_mid", "_part", "_s_part", "_local", "_offset", "_first", *[f"_g_{c}" for c in by])
 
 
+def number_kept(ranked: DataFrame, keep: Column, by=(), name: str = "line_no") -> DataFrame:
+    """The rows of ``rank_rows`` for which ``keep`` holds, numbered without gaps in the same order.
+
+    ``ranked`` must come straight from ``rank_rows``: its rows still lie in
+    order, so neither a sort nor a shuffle is needed.
+    """
+    kept = ranked.where(keep).withColumn("_mid", F.monotonically_increasing_id())
+    return _positions(kept, list(by), name)
+
+
 def top_n(df: DataFrame, order, n: int, by=(), name: str = "rank") -> DataFrame:
-    """Rank within ``by`` groups and keep ranks 1..n."""
+    """Rank within ``by`` groups and keep ranks 1..n.
+
+    Without groups every task first keeps its own best n rows, and only those
+    are sorted.
+    """
+    if not by:
+        df = df.orderBy(*order).limit(n)
     return rank_rows(df, order, by, name).where(F.col(name) <= n)
 
 

@@ -11,7 +11,7 @@ t as (
            '"' || replace(regexp_replace(regexp_replace(coalesce(genre, ''), '[^\x{{00}}-\x{{FF}}]', '?', 'g'), '[\r\n]', ' ', 'g'), '"', '""') || '"' as genre_q
     from c
 )
-select position as line_no,
+select row_number() over (order by position, code nulls last, title nulls last, artist nulls last) as line_no,
        cast(position as varchar) || ';'
        || coalesce(regexp_replace(ean, '[^\x{{00}}-\x{{FF}}]', '?', 'g'), '') || ';'
        || title_q || ';' || artist_q || ';'

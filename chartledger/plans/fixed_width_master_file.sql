@@ -1,9 +1,10 @@
--- The weekly German ranking as 268-character master records.
+-- The weekly German ranking as master records of 268 characters or more.
 with r as (
 {ranking}
 ),
 t as (
-    select *,
+    select * replace (coalesce(nullif(isrc, ''), '9999999999999') as isrc),
+           regexp_replace(regexp_replace(coalesce(archive_no, ''), '[^\x{{00}}-\x{{FF}}]', '?', 'g'), '[\t\r\n]', ' ', 'g') as archive_t,
            regexp_replace(regexp_replace(coalesce(artist, ''), '[^\x{{00}}-\x{{FF}}]', '?', 'g'), '[\t\r\n]', ' ', 'g') as artist_t,
            regexp_replace(regexp_replace(coalesce(title, ''), '[^\x{{00}}-\x{{FF}}]', '?', 'g'), '[\t\r\n]', ' ', 'g') as title_t,
            regexp_replace(regexp_replace(coalesce(format, ''), '[^\x{{00}}-\x{{FF}}]', '?', 'g'), '[\t\r\n]', ' ', 'g') as format_t,
@@ -12,7 +13,7 @@ t as (
 )
 select line_no,
        substr('000000_____________', 1, 19 - length(coalesce(isrc, ''))) || coalesce(isrc, '')
-       || rpad(coalesce(ean, ''), 15, ' ')
+       || 'EAN            '
        || 'EIN'
        || case when firm_code is null or firm_code = 0 then '0000' else lpad(cast(firm_code as varchar), 4, '0') end
        || repeat(' ', 9)
@@ -25,5 +26,5 @@ select line_no,
        || repeat(' ', 60)
        || lpad(substr(label_t, 1, 10), 10, ' ')
        || repeat(' ', 23)
-       || lpad(right(coalesce(archive_no, ''), 5), 5, ' ') as line
+       || repeat(' ', 5 - length(archive_t)) || archive_t as line
 from t

@@ -16,6 +16,7 @@ from chartledger.operators.joins import in_panel, small, with_articles
 from chartledger.operators.measures import sum_sales
 from chartledger.plans.defaults import newest
 from chartledger.plans.sqlfiles import newest_sql, sql_file
+from chartledger.sources.files import LATIN1, UTF8
 from chartledger.sources.schemas import FACT_TABLES
 from chartledger.sources.warehouse import Warehouse, clean_facts, read_warehouse
 
@@ -39,6 +40,12 @@ WEEK_DE = OwnSalesSpec(DE, "W", (DOWNLOAD,), "firm", PANEL_EXCLUDED_A)
 MONTH_DE = OwnSalesSpec(DE, "M", (PHYSICAL, DOWNLOAD), "firm", PANEL_EXCLUDED_A)
 WEEK_AT = OwnSalesSpec(AT, "W", (DOWNLOAD,), "display")
 MONTH_AT = OwnSalesSpec(AT, "M", (DOWNLOAD,), "firm")
+SPECS = (DAY_DE, WEEK_DE, MONTH_DE, WEEK_AT, MONTH_AT)
+
+
+def encoding(spec: OwnSalesSpec) -> str:
+    """The encoding of a report's files: Austrian weekly ones are UTF-8."""
+    return UTF8 if spec == WEEK_AT else LATIN1
 
 
 def own_article_sales(wh: Warehouse, spec: OwnSalesSpec, period: int) -> DataFrame:

@@ -2,7 +2,7 @@
 with c as (
 {charts}
 )
-select chart_type, position as line_no,
+select chart_type, row_number() over (partition by chart_type order by position, code nulls last, title nulls last, artist nulls last) as line_no,
        concat_ws(chr(9),
            coalesce(regexp_replace(code, '[\t\r\n]', ' ', 'g'), ''),
            coalesce(regexp_replace(regexp_replace(coalesce(nullif(title, ''), 'N/A'), '[\t\r\n]', ' ', 'g'), '[^\x{{00}}-\x{{FF}}]', '?', 'g'), ''),

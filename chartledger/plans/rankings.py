@@ -9,6 +9,7 @@ rows without gaps.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from chartledger.functions.cleaning import average_price
 from chartledger.operators.filters import catalog_filter, retailer_panel
 from chartledger.operators.joins import in_panel, product_headers, with_articles
 from chartledger.operators.measures import sum_sales
-from chartledger.operators.ranking import desc_then, number_lines, rank_rows
+from chartledger.operators.ranking import desc_then, number_kept, rank_rows
 from chartledger.plans.defaults import PeriodNotReady, newest, previous_month_key, run_date
 from chartledger.plans.sqlfiles import newest_sql, sql_file
 from chartledger.sources.schemas import FACT_TABLES
@@ -50,10 +51,10 @@ MONTH_AT = RankingSpec(AT, "M", channels=(DOWNLOAD,))
 WEEK_CH = RankingSpec(CH, "W")
 
 
-def ranked_products(
+def product_sums(
     wh: Warehouse, spec: RankingSpec, first: int, last: int | None = None, periods=None
 ) -> DataFrame:
-    """Per (period, product): unit and revenue sums, ranked within the period.
+    """Per (period, product): unit and revenue sums.
 
     ``periods`` restricts the range [first, last] to a list of periods.
     """
@@ -64,45 +65,48 @@ def ranked_products(
     facts = in_panel(facts, retailer_panel(wh.retailers, spec.panel_excluded, spec.country, APP))
     articles = wh.articles.where(catalog_filter(spec.country, APP, feeds=["D"], runs=["DWN"]))
     facts = with_articles(facts, articles, ["product_id"])
-    sums = sum_sales(facts, ["period_key", "product_id"])
-    return rank_rows(sums, desc_then("units", "product_id"), by=["period_key"])
+    return sum_sales(facts, ["period_key", "product_id"])
 
 
-def describe_products(ranked: DataFrame, wh: Warehouse, country: int, extra_columns=()) -> DataFrame:
-    """Attach header attributes; products without a header drop out."""
+def describe_products(sums: DataFrame, wh: Warehouse, country: int, extra_columns=()) -> DataFrame:
+    """Attach header attributes; ``has_header`` is null for products without a header."""
     headers = product_headers(
         wh.articles.where((F.col("country_id") == country) & (F.col("app_id") == APP)),
         by="suffix",
         columns=[*HEADER_COLUMNS, *extra_columns],
-    ).drop("country_id", "app_id", "article_id")
-    return ranked.join(headers, "product_id", "inner")
+    ).drop("country_id", "app_id", "article_id").withColumn("has_header", F.lit(True))
+    return sums.join(headers, "product_id", "left")
 
 
 def product_ranking(wh: Warehouse, spec: RankingSpec, period: int, extra_columns=()) -> DataFrame:
     """The ranking report of one period (``extra_columns``: more header attributes)."""
-    ranked = ranked_products(wh, spec, period)
-    described = describe_products(ranked, wh, spec.country, extra_columns)
-    numbered = number_lines(described, "rank", by=["period_key"])
-    return numbered.withColumn("avg_price", average_price("revenue", "units")).select(
-        *RANKING_COLUMNS, *extra_columns
-    )
+    return product_rankings_for(wh, spec, [period], extra_columns)
 
 
 def product_rankings_for(wh: Warehouse, spec: RankingSpec, periods, extra_columns=()) -> DataFrame:
-    """The ranking reports of several periods in one job (ranks and line numbers per period)."""
+    """The ranking reports of several periods in one job (ranks and line numbers per period).
+
+    Headers are attached before the sort, so that one sort gives both the
+    rank among all products and the line numbers of those with a header.
+    """
     periods = sorted({int(p) for p in periods})
-    ranked = ranked_products(wh, spec, periods[0], periods[-1], periods)
-    described = describe_products(ranked, wh, spec.country, extra_columns)
-    numbered = number_lines(described, "rank", by=["period_key"])
+    sums = describe_products(product_sums(wh, spec, periods[0], periods[-1], periods), wh, spec.country, extra_columns)
+    ranked = rank_rows(sums, desc_then("units", "product_id"), by=["period_key"])
+    numbered = number_kept(ranked, F.col("has_header"), by=["period_key"])
     return numbered.withColumn("avg_price", average_price("revenue", "units")).select(
         *RANKING_COLUMNS, *extra_columns
     )
 
 
-def closed_month(wh: Warehouse, country: int, feed: str = "D") -> int:
-    """Newest loaded month, accepted only when it is the month before the run date."""
+def closed_month(wh: Warehouse, country: int, feed: str = "D", today: dt.date | None = None) -> int:
+    """Newest loaded month, accepted only when it is the month before ``today``.
+
+    Without ``today`` the newest load's day counts, for reports on a past
+    state of the warehouse; a scheduled run gives the real day, so that a
+    stalled feed is noticed.
+    """
     month = newest(wh, "M", country, [feed])
-    expected = previous_month_key(run_date(wh))
+    expected = previous_month_key(today or run_date(wh))
     if month != expected:
         raise PeriodNotReady(f"newest month {month} is not the closed month {expected}")
     return month
@@ -122,10 +126,12 @@ def download_ranking_day_de(spark: SparkSession, location: str, day: int | None
     return product_ranking(wh, DAY_DE, day or newest(wh, "T", DE, ["D"]))
 
 
-def download_ranking_month_de(spark: SparkSession, location: str, month: int | None = None) -> DataFrame:
+def download_ranking_month_de(
+    spark: SparkSession, location: str, month: int | None = None, today: dt.date | None = None
+) -> DataFrame:
     """Monthly German download ranking for the closed previous month."""
     wh = read_warehouse(spark, location)
-    return product_ranking(wh, MONTH_DE, month or closed_month(wh, DE))
+    return product_ranking(wh, MONTH_DE, month or closed_month(wh, DE, today=today))
 
 
 def download_ranking_week_at(spark: SparkSession, location: str, week: int | None = None) -> DataFrame:

@@ -27,6 +27,7 @@ CLUSTER_CONF = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -41,9 +42,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The folder for checkpoints, stream state and written tables.
 
     On a cluster this is the shared folder named by ``spark.checkpoint.dir``.
-    Only when that setting is absent (a local session, as in tests) a fresh
-    local folder is created once per session and registered as the
-    checkpoint folder.
+    A local session without that setting, as in tests, gets a fresh local
+    folder, once per session; on a cluster its absence is an error, since
+    executors would each write to their own disk.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -55,6 +56,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not root:
         root = _local_roots.get(id(sc))
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="chartledger-")
         _local_roots[id(sc)] = root
     if sc.getCheckpointDir() is None:

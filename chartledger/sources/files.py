@@ -15,6 +15,7 @@ from __future__ import annotations
 import glob
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,11 @@ _UNUSED_SEP = "\u0001"
 _NO_QUOTE = "\u0000"
 
 
+def missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing was written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def write_lines(
     lines: DataFrame,
     path: str,
@@ -48,7 +54,7 @@ def write_lines(
         mode = "errorifexists"
     text = F.regexp_replace(F.col("line"), "[\u0000\u0001]", " ")
     out = lines.select(*by, "line_no", text.alias("line"))
-    out = out.repartition(*by) if by else out.coalesce(1)
+    out = out.repartition(*by) if by else out.repartition(1)
     out = out.sortWithinPartitions(*by, "line_no").drop("line_no")
     writer = (
         out.write.mode(mode)
@@ -99,6 +105,9 @@ def replace_partitions(df: DataFrame, path: str, by: list[str]) -> None:
 
 # The delivery archive ------------------------------------------------------------
 
+# Lines of one delivery that are archived in one file.
+LINES_PER_FILE = 1_000_000
+
 ARCHIVE_KEYS = ["report", "country_id", "grain", "recipient", "period_key"]
 
 
@@ -109,9 +118,11 @@ def archive_lines(lines: DataFrame, path: str, compression: str = "zstd") -> Non
     replaces only the partitions present in ``lines`` (dynamic partition
     overwrite), so a rerun of one period leaves every other period as it
     was; a run that fails before its commit leaves the previous lines in
-    place. Files are compressed.
+    place. Files are compressed, and a long file's lines are spread over
+    several tasks, each with a range of line numbers.
     """
-    out = lines.select(*ARCHIVE_KEYS, "line_no", "line").repartition(*ARCHIVE_KEYS)
+    stretch = F.floor(F.col("line_no") / LINES_PER_FILE)
+    out = lines.select(*ARCHIVE_KEYS, "line_no", "line").repartition(*ARCHIVE_KEYS, stretch)
     out = out.sortWithinPartitions(*ARCHIVE_KEYS, "line_no")
     (
         out.write.mode("overwrite")
@@ -142,14 +153,14 @@ def record_delivered(spark, path: str, report: str, country_id: int, grain: str,
 
 def delivered_mark(spark, path: str, report: str, country_id: int, grain: str) -> int | None:
     """The newest period delivered for a report, market and grain (None if never)."""
-    from pyspark.errors import AnalysisException
-
     try:
         marks = spark.read.schema(
             "report string, country_id int, grain string, period_key int, delivered_at timestamp"
         ).parquet(path)
         marks.limit(1).collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if not missing_path(error):
+            raise
         return None
     row = (
         marks.where((F.col("report") == report) & (F.col("country_id") == country_id) & (F.col("grain") == grain))
