@@ -37,6 +37,14 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def whole_rows(docs: DataFrame, *more) -> DataFrame:
+    """Each row as a struct ``row`` beside the columns ``more``.
+
+    A job can then add columns of any name and give back ``row.*`` unchanged.
+    """
+    return docs.select(F.struct(*docs.columns).alias("row"), *more)
+
+
 def small(df: DataFrame, rows: int = 100_000) -> DataFrame:
     """``df``, to be sent to every task of a join if it has at most so many (short) rows.
 

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartledger.llm.common import cut, letter_words, table
+from chartledger.llm.common import cut, letter_words, table, whole_rows
 
 WINDOW = 10
 BLOCK_BYTES = 32_000_000
@@ -116,7 +116,8 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", bl
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no window of the benchmark, with their columns as they were."""
-    return find_benchmark(docs, benchmark).where(F.size("found.spans") == 0).select(*docs.columns)
+    found = find_benchmark(whole_rows(docs, "text"), benchmark)
+    return found.where(F.size("found.spans") == 0).select("row.*")
 
 
 def benchmark_leaks(spark: SparkSession, location: str) -> DataFrame:

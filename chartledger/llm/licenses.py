@@ -8,7 +8,8 @@ again: `apache license version 2 0` yields one label, not also that of any
 Apache license.
 
 Three basic phrases are located as well; their labels always stay. Null and
-empty texts have no words and no labels. Other columns pass through.
+empty texts have no words and no labels. Other columns pass through; added
+ones replace those of the same name.
 """
 
 from __future__ import annotations
@@ -103,12 +104,12 @@ def find_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     # Words between single blanks, with one at either end.
     plain = F.concat(F.lit(" "), F.array_join(F.regexp_extract_all(lowered, F.lit(f"({LETTER_WORD})")), " "), F.lit(" "))
     held = docs.withColumn("n_words", F.coalesce(F.regexp_count(text, F.lit(LETTER_WORD)), F.lit(0)).cast("long")).withColumn(
-        "plain", F.when(F.col(text).rlike(KEYWORDS), plain)
+        "_plain_words", F.when(F.col(text).rlike(KEYWORDS), plain)
     )
 
     def places(phrase: str, label: str) -> F.Column:
         # Marks the first word of each place, then looks for marked words.
-        marked = F.split(F.ltrim(F.regexp_replace("plain", f"(?<= ){phrase}(?= )", "\x01$0")), " ")
+        marked = F.split(F.ltrim(F.regexp_replace("_plain_words", f"(?<= ){phrase}(?= )", "\x01$0")), " ")
         numbered = F.transform(marked, lambda word, k: F.when(word.startswith("\x01"), F.struct(F.lit(label).alias("label"), k.cast("long").alias("word"))))
         return F.filter(numbered, lambda place: place.isNotNull())
 
@@ -123,13 +124,13 @@ def find_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
             ),
         ).otherwise(state)
 
-    start = F.struct(F.col("plain").alias("rest"), F.array().cast("array<string>").alias("labels"), F.lit(1.0).alias("doubt"))
-    tried = F.filter(_rules(), lambda rule: F.contains(F.col("plain"), rule.keyword))
+    start = F.struct(F.col("_plain_words").alias("rest"), F.array().cast("array<string>").alias("labels"), F.lit(1.0).alias("doubt"))
+    tried = F.filter(_rules(), lambda rule: F.contains(F.col("_plain_words"), rule.keyword))
     return (
-        held.withColumn("places", F.when(F.col("plain").isNotNull(), F.flatten(F.array(*(places(*item) for item in BASE.items())))))
-        .withColumn("notices", F.when(F.col("plain").isNotNull(), F.aggregate(tried, start, apply)))
+        held.withColumn("places", F.when(F.col("_plain_words").isNotNull(), F.flatten(F.array(*(places(*item) for item in BASE.items())))))
+        .withColumn("notices", F.when(F.col("_plain_words").isNotNull(), F.aggregate(tried, start, apply)))
         .withColumn("notices", F.col("notices").dropFields("rest"))
-        .drop("plain")
+        .drop("_plain_words")
     )
 
 

@@ -12,7 +12,7 @@ before documents.
 Decisions depend on the rows alone, so reruns agree. Rows that share source,
 key and size are taken alike. A null source is a source of its own; documents
 without words are taken with no effect on the totals. Other columns pass
-through.
+through; added ones replace those of the same name.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartledger.llm.common import SPACED_WORD, cut, small, table
+from chartledger.llm.common import SPACED_WORD, cut, small, table, whole_rows
 
 #: Weights of the sources in the order of their names, repeating.
 WEIGHTS = (3, 1, 2)
@@ -107,6 +107,7 @@ def _flight(level: int):
 
 def copies(sized: DataFrame, key: str = "doc_id", source: str = "source", words: str = "words", **targets) -> DataFrame:
     """``sized`` with ``source_size``, ``target`` and ``copies``: how often the mix takes each row."""
+    sized = sized.drop("source_size", "target", "copies")
     units = cut(
         sized.groupBy(F.col(source).alias("mix_source"), F.col(key).alias("mix_key"), F.col(words).cast("long").alias("words"))
         .agg(F.count(F.lit(1)).alias("rows"))
@@ -153,8 +154,8 @@ def word_count(text: str = "text") -> F.Column:
 
 def mix(docs: DataFrame, **targets) -> DataFrame:
     """The mix itself: every document as often as it is taken, numbered by ``copy``."""
-    taken = copies(docs.withColumn("mix_size", word_count()), words="mix_size", **targets)
-    return taken.where("copies > 0").select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    taken = copies(whole_rows(docs.drop("copy"), "doc_id", "source", word_count().alias("size")), words="size", **targets)
+    return taken.where("copies > 0").select("row.*", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
 
 
 def source_mix(spark: SparkSession, location: str) -> DataFrame:

@@ -7,7 +7,8 @@ host with few documents is thereby judged mostly by what is usual, a large
 one by its own record.
 
 Null or empty texts have no words and fail. A null host is a host of its own.
-Repeated rows are judged alike. Other columns pass through unchanged.
+Repeated rows are judged alike. Other columns pass through; added ones replace
+those of the same name.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartledger.llm.common import cut, small, table
+from chartledger.llm.common import cut, small, table, whole_rows
 
 WINDOW = 5
 MIN_WORDS = 10
@@ -109,7 +110,7 @@ def judge(measured: DataFrame, host: str = "source") -> DataFrame:
     """``measured`` with ``host_rate`` and ``kept``; false if the document or its host fails."""
     rates = host_rates(measured, host).select("judged_host", F.col("rate").alias("host_rate"))
     return (
-        measured.join(small(rates), F.col(host).eqNullSafe(F.col("judged_host")), "left")
+        measured.drop("host_rate").join(small(rates), F.col(host).eqNullSafe(F.col("judged_host")), "left")
         .drop("judged_host")
         .withColumn("kept", ~F.col("base_failed") & (F.col("host_rate") <= MAX_HOST_RATE))
     )
@@ -117,7 +118,8 @@ def judge(measured: DataFrame, host: str = "source") -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass, with their columns as they were."""
-    return judge(measure(docs)).where("kept").select(*docs.columns)
+    measured = measure(whole_rows(docs, "text", "source")).drop("text")
+    return judge(measured).where("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, location: str) -> DataFrame:

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartledger.llm.common import cut, table
+from chartledger.llm.common import cut, table, whole_rows
 from chartledger.llm.components import component_roots
 
 SHINGLE = 3
@@ -226,9 +226,9 @@ def keep_one_each(docs: DataFrame) -> DataFrame:
     groups = near_groups(docs)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_hash")).alias("first")
     stay = groups.groupBy("root").agg(first).select(F.col("first.row_hash").alias("stay"), F.col("first.doc_id").alias("stay_id"))
-    hashed = docs.withColumn("row_hash", F.xxhash64(*docs.columns))
+    hashed = whole_rows(docs, "doc_id", F.xxhash64(*docs.columns).alias("row_hash"))
     same = (F.col("row_hash") == F.col("stay")) & F.col("doc_id").eqNullSafe(F.col("stay_id"))
-    return hashed.join(stay, same, "left_semi").dropDuplicates(["doc_id", "row_hash"]).select(*docs.columns)
+    return hashed.join(stay, same, "left_semi").dropDuplicates(["doc_id", "row_hash"]).select("row.*")
 
 
 def document_fingerprints(spark: SparkSession, location: str) -> DataFrame:

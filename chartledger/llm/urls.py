@@ -8,7 +8,7 @@ rule that fits decides. Equal URLs are judged once.
 
 URLs that no rule fits get the default verdict, as do null URLs and those
 without `://`, whose host and path are empty. Of rules given twice, a block
-wins. Other columns pass through.
+wins. Other columns pass through; added ones replace those of the same name.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartledger.llm.common import UPPER, table
+from chartledger.llm.common import UPPER, table, whole_rows
 
 #: The rules of the standard filter: verdict, host, path.
 RULES = (
@@ -62,12 +62,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     matched = expanded.join(known, (short("digest") == short("rule_digest")) & (F.col("digest") == F.col("rule_digest")))
     order = F.struct(F.length("rule").alias("length"), (F.col("verdict") == "block").alias("blocks"), "rule", "verdict")
     best = matched.groupBy(F.col("host").alias("best_host"), F.col("path").alias("best_path")).agg(F.max(order).alias("best"))
-    return (
-        pages.withColumn("host", host).withColumn("path", path)
-        .join(best, (F.col("host") == F.col("best_host")) & (F.col("path") == F.col("best_path")), "left")
-        .withColumn("rule", F.col("best.rule"))
-        .withColumn("verdict", F.coalesce("best.verdict", F.lit(default)))
-        .drop("best_host", "best_path", "best")
+    rows = whole_rows(pages.drop("host", "path", "rule", "verdict"), host.alias("host"), path.alias("path"))
+    return rows.join(best, (F.col("host") == F.col("best_host")) & (F.col("path") == F.col("best_path")), "left").select(
+        "row.*", "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict")
     )
 
 

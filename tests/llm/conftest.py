@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, root string, words long"
+DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, root string, words long, row string, found string, kept string, target string, host_rate string, copies string"
 
 
 @pytest.fixture(scope="session")
@@ -12,7 +12,7 @@ def make_docs(spark):
     """Documents from (doc_id, text, source); two more columns have names that the jobs use themselves."""
 
     def make(rows):
-        return spark.createDataFrame([(i, t, "en", s, len(t or ""), "kept", 7) for i, t, s in rows], DOCUMENTS)
+        return spark.createDataFrame([(i, t, "en", s, len(t or ""), "own", 7, *["own"] * 6) for i, t, s in rows], DOCUMENTS)
 
     return make
 

@@ -45,6 +45,7 @@ def test_quality_of_odd_rows(make_docs, odd_rows):
     assert len(judged) == len(odd_rows)
     assert {r.doc_id for r in judged if r.measured.n_words == 0} == {1, 2}
     assert quality.keep_good(docs).columns == docs.columns
+    assert quality.keep_good(docs).where("kept <> 'own' or host_rate <> 'own'").count() == 0
     assert quality.keep_good(docs.limit(0)).collect() == []
 
 

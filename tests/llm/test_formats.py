@@ -52,6 +52,7 @@ def test_mix_meets_targets_and_repeats_itself(make_docs, odd_rows, monkeypatch):
     assert sorted(map(str, got)) == sorted(map(str, mixing.copies(docs.repartition(5), words="size").collect()))
     mix = mixing.mix(docs.drop("size"))
     assert mix.count() == sum(r.copies for r in got)
+    assert mix.where("target = 'own' and copies = 'own'").count() == mix.count()
     assert mixing.mix(docs.drop("size").limit(0)).count() == 0
 
 
