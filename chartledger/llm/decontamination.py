@@ -1,9 +1,9 @@
 """Finding benchmark passages in training documents.
 
-The benchmark's windows of ten words form a hash table that is sent to every
-task. A document's words are first looked up in the benchmark's vocabulary;
-only where enough known words follow each other are whole windows looked up
-and compared word by word.
+The hashes of the benchmark's windows of ten words are sent to every task. A
+document's words are first looked up in the benchmark's vocabulary; only where
+enough known words follow each other are whole windows looked up by hash, and
+those found are compared word by word.
 
 A benchmark larger than ``BLOCK_BYTES`` is scanned for in blocks of that
 size, one after the other, so the table sent to tasks stays bounded.
@@ -16,8 +16,10 @@ Other columns pass through.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import repeat
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,47 +27,89 @@ from pyspark.sql import functions as F
 from chartledger.llm.common import cut, letter_words, table, whole_rows
 
 WINDOW = 10
+#: Benchmark text whose windows are sent to every task at once.
 BLOCK_BYTES = 32_000_000
+#: An odd number that spreads word numbers over 64 bits.
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 FOUND = "struct<n_words: long, spans: array<struct<start: long, end: long>>, items: array<string>>"
 
 
-def benchmark_windows(items, size: int = WINDOW) -> dict[tuple, list[str]]:
-    """From (id, UTF-8 text) pairs: each window of words, and the ids of the items that hold it."""
-    windows: dict[tuple, set[str]] = {}
-    for item, text in items:
-        words = letter_words(text)
-        for k in range(max(1, len(words) - size + 1) if words else 0):
-            ids = windows.setdefault(tuple(words[k : k + size]), set())
-            if item is not None:
-                ids.add(item)
-    return {window: sorted(ids) for window, ids in windows.items()}
+class Windows:
+    """The windows of a benchmark: hashes in order, and where in the benchmark each one starts.
+
+    Measured on random words, it takes ten times the bytes of the benchmark's
+    text while it is made, and two to three times afterwards. ``items`` are
+    (id, UTF-8 text) pairs.
+    """
+
+    def __init__(self, items: Iterable[tuple[str | None, bytes]], size: int = WINDOW):
+        self.ids: dict[bytes, int] = {}
+        self.names: list[str | None] = []
+        texts, lengths = [], []
+        for name, text in items:
+            words = letter_words(text)
+            if words:
+                self.names.append(name)
+                texts.append(np.fromiter((self.ids.setdefault(w, len(self.ids)) for w in words), np.int32, len(words)))
+                lengths.append(len(words))
+        self.words = np.concatenate(texts) if texts else np.empty(0, np.int32)
+        self.ends = np.cumsum(lengths, dtype=np.int64)
+        left = np.repeat(self.ends, lengths) - np.arange(len(self.words))  # words up to the item's end
+        first = np.repeat(np.minimum(lengths, size).astype(np.int64), lengths) if texts else left
+        #: By window length: sorted hashes and the starts that belong to them.
+        self.by_size: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for n in sorted({min(k, size) for k in lengths}):
+            starts = np.flatnonzero((first == n) & (left >= n))
+            hashes = window_hashes(self.words, n)[starts]
+            order = np.argsort(hashes)
+            self.by_size[n] = hashes[order], starts[order].astype(np.int32)
+
+    def holders(self, ids: np.ndarray, low: int, high: int) -> np.ndarray | None:
+        """Numbers of the items that hold the words ``ids``, compared word by word; None if none does."""
+        starts = self.by_size[len(ids)][1][low:high]
+        starts = starts[(self.words[starts[:, None] + np.arange(len(ids))] == ids).all(axis=1)]
+        return np.unique(np.searchsorted(self.ends, starts, side="right")) if len(starts) else None
+
+
+def window_hashes(ids: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of each ``size`` numbers in a row."""
+    n = max(0, len(ids) - size + 1)
+    out = np.zeros(n, np.uint64)
+    for k in range(size):
+        out *= MULTIPLIER
+        out += ids[k : k + n].astype(np.uint64) + np.uint64(1)
+    return out
 
 
 class Scanner:
     """Finds the windows of a benchmark in the words of a document."""
 
-    def __init__(self, windows: dict[tuple, list[str]]):
+    def __init__(self, windows: Windows):
         self.windows = windows
-        self.known = {word for window in windows for word in window}
-        self.sizes = sorted({len(window) for window in windows})
-        least = self.sizes[0] if self.sizes else 1
-        self.run = re.compile(b"\x01{%d,}" % least)
+        self.run = re.compile(b"\x01{%d,}" % min(windows.by_size, default=1))
 
     def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
         """Word spans covered by windows, merged and in order, and the items found."""
-        spans: list[tuple[int, int]] = []
-        items: set[str] = set()
-        for run in self.run.finditer(bytes(map(self.known.__contains__, words))):
-            for start in range(run.start(), run.end()):
-                for size in self.sizes:
-                    if start + size > run.end():
-                        break
-                    ids = self.windows.get(tuple(words[start : start + size]))
-                    if ids is not None:
-                        items.update(ids)
-                        spans.append((start, start + size))
-        return merge(spans), items
+        known, spans, items = self.windows.ids, [], set()
+        runs = [run.span() for run in self.run.finditer(bytes(map(known.__contains__, words)))]
+        if not runs:
+            return [], set()
+        start = runs[0][0]
+        # Unknown words between the runs get a number that no window holds.
+        ids = np.fromiter(map(known.get, words[start : runs[-1][1]], repeat(-1)), np.int32)
+        for size, (hashes, _) in self.windows.by_size.items():
+            own = window_hashes(ids, size)
+            low = np.searchsorted(hashes, own)
+            found = np.flatnonzero(hashes.take(low, mode="clip") == own)
+            high = np.searchsorted(hashes, own[found], side="right")
+            for k, first, last in zip(found.tolist(), low[found], high):
+                holders = self.windows.holders(ids[k : k + size], first, last)
+                if holders is not None:
+                    spans.append((start + k, start + k + size))
+                    items.update(holders.tolist())
+        names = {self.windows.names[k] for k in items}
+        return merge(spans), names - {None}
 
 
 def merge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -107,7 +151,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", bl
     found = docs.withColumn("found", F.lit(None).cast(FOUND))
     for k in range(blocks):
         block = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).collect()
-        windows = docs.sparkSession.sparkContext.broadcast(benchmark_windows((r.item, bytes(r.text)) for r in block))
+        windows = docs.sparkSession.sparkContext.broadcast(Windows((r.item, bytes(r.text)) for r in block))
         found = found.withColumn("found", _scan(windows)(F.col(text).cast("binary"), F.col("found.spans"), F.col("found.items")))
         if k + 1 < blocks:
             found = cut(found)
