@@ -94,11 +94,8 @@ PHYSICAL_CH_COLUMNS = [
 ]
 
 
-def physical_article_sales(wh: Warehouse, week: int, country: int = CH, feed: str = "I", run: str = "INT") -> DataFrame:
-    """Weekly physical sales per article with week bounds, for every recipient.
-
-    Units are visible to all; revenue only to the owner of the display code.
-    """
+def physical_sums(wh: Warehouse, week: int, country: int = CH, feed: str = "I", run: str = "INT") -> DataFrame:
+    """Weekly physical sales per article with week bounds."""
     facts = clean_facts(wh, "W", country=country, first=week, last=week, channels=[PHYSICAL])
     facts = facts.where(F.col("sales_feed") == feed)
     articles = wh.articles.where(catalog_filter(country, APP, feeds=[feed], runs=[run]))
@@ -114,18 +111,30 @@ def physical_article_sales(wh: Warehouse, week: int, country: int = CH, feed: st
     )
     bounds = small(wh.chart_weeks.select("period_key", "country_id", "app_id", "start_date", "end_date"))
     sums = sums.join(bounds, ["period_key", "country_id", "app_id"], "left")
-    sums = sums.withColumn("format_code", format_code_4("format_code")).withColumn(
+    return sums.withColumn("format_code", format_code_4("format_code")).withColumn(
         "genre_code", genre_code_short("genre_code")
     )
-    out = fan_out(sums, wh.ownership, "display")
-    out = out.withColumn("revenue", mask_unless("revenue", F.col("owned")))
-    out = out.select(*PHYSICAL_CH_COLUMNS)
-    return out.orderBy(
-        "recipient",
+
+
+def by_code_and_ean() -> list:
+    """The order of articles in the physical sales of every recipient."""
+    return [
         F.col("display_code").asc_nulls_last(),
         F.col("ean").try_cast("decimal(20,0)").asc_nulls_last(),
-        "article_id",
-    )
+        F.col("article_id").asc(),
+    ]
+
+
+def disclose_physical(sums: DataFrame, ownership: DataFrame) -> DataFrame:
+    """``sums`` for every recipient: all units, but revenue only of the recipient's own display codes."""
+    out = fan_out(sums, ownership, "display")
+    return out.withColumn("revenue", mask_unless("revenue", F.col("owned")))
+
+
+def physical_article_sales(wh: Warehouse, week: int) -> DataFrame:
+    """Weekly Swiss physical sales per article, for every recipient."""
+    out = disclose_physical(physical_sums(wh, week), wh.ownership).select(*PHYSICAL_CH_COLUMNS)
+    return out.orderBy("recipient", *by_code_and_ean())
 
 
 def physical_article_sales_week_ch(spark: SparkSession, location: str, week: int | None = None) -> DataFrame:
