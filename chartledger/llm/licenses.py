@@ -1,8 +1,8 @@
 """Finding license notices in texts with ordered signature rules.
 
-A text is first searched for a few keywords; only texts that hold one are
-reduced to lower-case words and tried against the rules whose own keyword they
-hold. Rules run from the most to the least specific. What a rule has matched
+A text is first searched for the keywords of all rules; only texts that hold
+one are reduced to lower-case words and tried against the rules whose own
+keywords they hold. Rules run from the most to the least specific. What a rule has matched
 is taken out of the text, so a notice inside a longer one is not reported
 again: `apache license version 2 0` yields one label, not also that of any
 Apache license.
@@ -14,6 +14,8 @@ ones replace those of the same name.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,16 +23,14 @@ from chartledger.llm.common import LETTER_WORD, UPPER, table
 
 BASE = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: A text without any of these words holds no notice; case does not matter.
-KEYWORDS = r"(?i)licen[sc]e|spdx|public[^0-9a-z]+domain|copyleft|creative[^0-9a-z]+commons"
-
-# Label, keyword, and the name as a pattern over lower-case words; longer names stand before those they hold.
+# Label, keywords, and the name as a pattern over lower-case words; longer names stand before those they hold.
+# Every text that the pattern matches has one of the keywords, each from the start of a word.
 NAMES = (
-    ("agpl-3.0", "affero", r"(?:gnu )?affero general public license(?: as published by the free software foundation)?(?: either)? (?:version|v) ?3"),
-    ("agpl", "affero", r"(?:gnu )?affero general public license"),
-    ("lgpl-2.1", "lesser", r"(?:gnu )?lesser general public license (?:version|v) ?2 1"),
-    ("lgpl-3.0", "lesser", r"(?:gnu )?lesser general public license (?:version|v) ?3"),
-    ("lgpl", "lesser", r"(?:gnu )?lesser general public license"),
+    ("agpl-3.0", "affero general", r"(?:gnu )?affero general public license(?: as published by the free software foundation)?(?: either)? (?:version|v) ?3"),
+    ("agpl", "affero general", r"(?:gnu )?affero general public license"),
+    ("lgpl-2.1", "lesser general", r"(?:gnu )?lesser general public license (?:version|v) ?2 1"),
+    ("lgpl-3.0", "lesser general", r"(?:gnu )?lesser general public license (?:version|v) ?3"),
+    ("lgpl", "lesser general", r"(?:gnu )?lesser general public license"),
     ("gpl-2.0", "general public", r"(?:gnu )?general public license (?:version|v) ?2"),
     ("gpl-3.0", "general public", r"(?:gnu )?general public license (?:version|v) ?3"),
     ("gpl-2.0", "gpl", r"gpl ?v?2(?: 0)?"),
@@ -38,31 +38,31 @@ NAMES = (
     ("gfdl", "free documentation", r"(?:gnu )?free documentation license"),
     ("apache-2.0", "apache", r"apache license (?:version |v ?)?2(?: 0)?"),
     ("apache-1.1", "apache", r"apache (?:software )?license (?:version |v ?)?1 1"),
-    ("apache-2.0", "apache", r"apache 2(?: 0)?"),
-    ("mit", "mit", r"(?:mit|expat|x11) license"),
-    ("bsd-2-clause", "bsd", r"(?:simplified bsd|freebsd|bsd 2 clause|2 clause bsd)(?: license)?"),
+    ("apache-2.0", "apache 2", r"apache 2(?: 0)?"),
+    ("mit", "mit license|expat license|x11 license", r"(?:mit|expat|x11) license"),
+    ("bsd-2-clause", "bsd|freebsd", r"(?:simplified bsd|freebsd|bsd 2 clause|2 clause bsd)(?: license)?"),
     ("bsd-3-clause", "bsd", r"(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd)(?: license)?"),
     ("bsd", "bsd", r"bsd license"),
     ("0bsd", "0bsd", r"0bsd"),
-    ("isc", "isc", r"isc license"),
-    ("mpl-1.1", "mozilla", r"mozilla public license (?:version |v ?)?1 1"),
-    ("mpl-2.0", "mozilla", r"mozilla public license(?: (?:version |v ?)?2(?: 0)?)?"),
-    ("epl-1.0", "eclipse", r"eclipse public license (?:version |v ?)?1(?: 0)?"),
-    ("epl-2.0", "eclipse", r"eclipse public license(?: (?:version |v ?)?2(?: 0)?)?"),
-    ("cddl", "distribution", r"common development and distribution license"),
+    ("isc", "isc license", r"isc license"),
+    ("mpl-1.1", "mozilla public", r"mozilla public license (?:version |v ?)?1 1"),
+    ("mpl-2.0", "mozilla public", r"mozilla public license(?: (?:version |v ?)?2(?: 0)?)?"),
+    ("epl-1.0", "eclipse public", r"eclipse public license (?:version |v ?)?1(?: 0)?"),
+    ("epl-2.0", "eclipse public", r"eclipse public license(?: (?:version |v ?)?2(?: 0)?)?"),
+    ("cddl", "development and distribution", r"common development and distribution license"),
     ("cpl-1.0", "common public", r"common public license"),
-    ("eupl", "european", r"european union public licen[cs]e"),
-    ("artistic-2.0", "artistic", r"artistic license(?: 2 0)?"),
-    ("bsl-1.0", "boost", r"boost software license"),
+    ("eupl", "european union public", r"european union public licen[cs]e"),
+    ("artistic-2.0", "artistic license", r"artistic license(?: 2 0)?"),
+    ("bsl-1.0", "boost software", r"boost software license"),
     ("busl-1.1", "business source", r"business source license"),
-    ("zlib", "zlib", r"zlib(?: libpng)? license"),
+    ("zlib", "zlib license|zlib libpng license", r"zlib(?: libpng)? license"),
     ("unlicense", "unlicense", r"(?:the )?unlicense"),
     ("wtfpl", "wtfpl", r"wtfpl"),
     ("ofl-1.1", "open font", r"(?:sil )?open font license"),
     ("odbl", "open database", r"open (?:data commons )?open database license|open database license"),
-    ("postgresql", "postgresql", r"postgresql license"),
-    ("python-2.0", "python", r"(?:python software foundation|psf|python) license"),
-    ("ms-pl", "microsoft", r"microsoft public license"),
+    ("postgresql", "postgresql license", r"postgresql license"),
+    ("python-2.0", "python license|python software foundation license|psf license", r"(?:python software foundation|psf|python) license"),
+    ("ms-pl", "microsoft public", r"microsoft public license"),
     ("cc0-1.0", "cc0", r"(?:creative commons )?cc0(?: 1 0)?"),
     ("cc-by-nc-nd", "cc by", r"cc by nc nd"),
     ("cc-by-nc-sa", "cc by", r"cc by nc sa"),
@@ -86,11 +86,21 @@ FORMS = (
     (r"(?:subject to|governed by|see) (?:the )?(?:terms of )?(?:the )?(?:{})", 0.7),
     (r"{}", 0.4),
 )
-RULES = tuple((label, keyword, f"(?<= )(?:{form.format(name)})(?= )", sure) for form, sure in FORMS for label, keyword, name in NAMES)
+RULES = tuple((label, keywords.split("|"), f"(?<= )(?:{form.format(name)})(?= )", sure) for form, sure in FORMS for label, keywords, name in NAMES)
+
+
+def _gate() -> str:
+    """A pattern found in every text that holds a keyword of any rule, whatever stands between its words."""
+    words = sorted({word for _, keywords, _, _ in RULES for word in keywords if not re.search("licen[sc]e", word)})
+    return f"(?i)licen[sc]e|(?<![0-9a-z])(?:{'|'.join(words).replace(' ', '[^0-9a-z]+')})"
+
+
+#: A text without a match holds no notice.
+KEYWORDS = _gate()
 
 
 def _rules() -> F.Column:
-    fields = ("label", "keyword", "pattern", "sure")
+    fields = ("label", "keywords", "pattern", "sure")
     return F.array(*(F.struct(*(F.lit(value).alias(field) for field, value in zip(fields, rule))) for rule in RULES))
 
 
@@ -125,7 +135,7 @@ def find_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
         ).otherwise(state)
 
     start = F.struct(F.col("_plain_words").alias("rest"), F.array().cast("array<string>").alias("labels"), F.lit(1.0).alias("doubt"))
-    tried = F.filter(_rules(), lambda rule: F.contains(F.col("_plain_words"), rule.keyword))
+    tried = F.filter(_rules(), lambda rule: F.exists(rule.keywords, lambda word: F.contains(F.col("_plain_words"), F.concat(F.lit(" "), word))))
     return (
         held.withColumn("places", F.when(F.col("_plain_words").isNotNull(), F.flatten(F.array(*(places(*item) for item in BASE.items())))))
         .withColumn("notices", F.when(F.col("_plain_words").isNotNull(), F.aggregate(tried, start, apply)))

@@ -170,3 +170,40 @@ def test_every_notice_form_is_reached(make_docs):
     assert doubts == sorted(doubts)
 
 
+def spellings(parsed):
+    """All texts that a pattern of words, choices and optional parts matches."""
+    out = [""]
+    for op, value in parsed:
+        if str(op) == "LITERAL":
+            more = [chr(value)]
+        elif str(op) == "IN":
+            more = [chr(c) for _, c in value]
+        elif str(op) == "BRANCH":
+            more = [text for branch in value[1] for text in spellings(branch)]
+        elif str(op) == "SUBPATTERN":
+            more = spellings(value[-1])
+        else:
+            assert str(op) == "MAX_REPEAT" and value[:2] == (0, 1)
+            more = ["", *spellings(value[2])]
+        out = [a + b for a in out for b in more]
+    return out
+
+
+def test_every_license_name_is_found_alone_in_a_text(make_docs):
+    names = [(label, text) for label, _, name in licenses.NAMES for text in spellings(re._parser.parse(name))]
+    found = licenses.find_licenses(make_docs([(k, text.upper().replace(" ", "-"), "s") for k, (_, text) in enumerate(names)]))
+    labels = {r.doc_id: r.notices and r.notices.labels for r in found.collect()}
+    assert [(name, labels[k]) for k, name in enumerate(names) if labels[k] != [name[0]]] == []
+
+
+def test_notices_without_the_word_license(make_docs):
+    texts = {
+        "This code is released under GPLv3.": "gpl-3.0",
+        "Text available under CC BY-SA 4.0": "cc-by-sa",
+        "Dedicated to the public under CC0 1.0": "cc0-1.0",
+        "Code under BSD 3-Clause": "bsd-3-clause",
+        "Licensed under the Expat License": "mit",
+        "the PSF License": "python-2.0",
+    }
+    found = licenses.find_licenses(make_docs([(k, t, "s") for k, t in enumerate(texts)])).collect()
+    assert [r.notices.labels for r in sorted(found, key=lambda r: r.doc_id)] == [[label] for label in texts.values()]
