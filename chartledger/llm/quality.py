@@ -4,7 +4,8 @@
 host and shrinks each host's rate with a beta prior that is fitted to all
 hosts, and ``judge`` joins the verdict on the host back to its documents. A
 host with few documents is thereby judged mostly by what is usual, a large
-one by its own record.
+one by its own record. A document goes if it fails a rule itself or if its
+host does.
 
 Null or empty texts have no words and fail. A null host is a host of its own.
 Repeated rows are judged alike. Other columns pass through; added ones replace
@@ -26,7 +27,7 @@ WINDOW = 5
 MIN_WORDS = 10
 #: Percent of the words that may stand in repeated windows.
 MAX_REPEATED = 20
-#: Symbols per word and share of repeated lines that count as a failure of the host.
+#: Symbols per word and share of repeated lines that a document may have.
 MAX_SYMBOLS = 1.0
 MAX_REPEATED_LINES = 0.5
 #: A host goes when more than this share of its documents is expected to fail.
@@ -73,8 +74,8 @@ def _measures(texts: pd.Series) -> pd.DataFrame:
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with a struct ``measured`` of counts, and ``base_failed`` and ``failed``.
 
-    ``base_failed``: too short or repetitive to keep from any host. ``failed``
-    also counts symbols and repeated lines; it only speaks about the host.
+    ``base_failed``: too short, or passages repeat. ``failed``: that, or too
+    many symbols or repeated lines.
     """
     m = F.col("measured")
     base = (m.n_words < MIN_WORDS) | (100 * m.n_repeat_words > MAX_REPEATED * m.n_words)
@@ -112,7 +113,7 @@ def judge(measured: DataFrame, host: str = "source") -> DataFrame:
     return (
         measured.drop("host_rate").join(small(rates), F.col(host).eqNullSafe(F.col("judged_host")), "left")
         .drop("judged_host")
-        .withColumn("kept", ~F.col("base_failed") & (F.col("host_rate") <= MAX_HOST_RATE))
+        .withColumn("kept", ~F.col("failed") & (F.col("host_rate") <= MAX_HOST_RATE))
     )
 
 

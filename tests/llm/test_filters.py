@@ -39,6 +39,17 @@ def test_bad_hosts_lose_all_documents_and_others_keep_theirs(make_docs):
     assert kept == {501, 502, *range(600, 670)}
 
 
+def test_symbols_and_repeated_lines_reject_a_document_of_a_good_host(make_docs):
+    good = [" ".join(f"word{k}x{j}" for j in range(30)) for k in range(50)]
+    symbols = " ".join(f"word{k}&&&" for k in range(30))
+    lines = "\n".join(f"ok\nok\n{text}" for text in good[:4]).replace("word", "other")
+    rows = [*((k, text, "good") for k, text in enumerate(good)), (100, symbols, "good"), (101, lines, "good")]
+    judged = {r.doc_id: r for r in quality.judge(quality.measure(make_docs(rows))).collect()}
+    assert [k for k, r in judged.items() if not r.kept] == [100, 101]
+    assert not any(judged[k].base_failed or judged[k].host_rate > 0.1 for k in (100, 101))
+    assert {r.doc_id for r in quality.keep_good(make_docs(rows)).collect()} == set(range(50))
+
+
 def test_quality_of_odd_rows(make_docs, odd_rows):
     docs = make_docs(odd_rows)
     judged = quality.judge(quality.measure(docs)).collect()
