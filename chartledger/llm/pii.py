@@ -1,8 +1,8 @@
 """Finding and masking personal data.
 
 One pass of an Aho-Corasick automaton over a text finds anchors: at-signs,
-plus signs, the `://` of addresses and words that announce an account or a
-secret. At each anchor a small parser reads outwards and checks the whole.
+plus signs, the `://` of addresses and words, in any case, that announce an
+account or a secret. At each anchor a small parser reads outwards and checks the whole.
 IP addresses and card numbers start at their first digit.
 
 Kinds, in the order in which spans are listed: email, ip, card (valid Luhn
@@ -28,8 +28,10 @@ KINDS = ("email", "ip", "card", "phone", "login", "account", "secret")
 BASE_KINDS = KINDS[:4]
 SPANS = "array<struct<kind: string, start: long, end: long>>"
 
-ACCOUNT_CUES = ("iban", "account number", "account no", "account", "acct", "konto", "kontonummer", "cuenta", "compte")
-SECRET_CUES = ("password", "passwd", "secret", "token", "api_key", "api-key", "apikey", "access_key")
+# In lower case. Words of a cue may also be joined by one of JOINTS, as in API-Key and apiKey.
+ACCOUNT_CUES = ("iban", "account number", "account no", "account", "acct", "acct no", "konto", "kontonummer", "cuenta", "compte")
+SECRET_CUES = ("password", "passwd", "passphrase", "secret", "token", "api key", "access key", "secret key", "private key")
+JOINTS = (" ", "_", "-", "")
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -58,18 +60,23 @@ def iban(text: str) -> bool:
 
 
 def automaton() -> ahocorasick.Automaton:
-    """Anchors and the kind of parser that each one starts."""
+    """Anchors, to be sought in lower-case text, and the kind of parser that each one starts."""
     found = ahocorasick.Automaton()
     for anchor, kind in (("@", "email"), ("+", "phone"), ("://", "login")):
         found.add_word(anchor, kind)
     for cues, kind in ((ACCOUNT_CUES, "account"), (SECRET_CUES, "secret")):
         for cue in cues:
-            for form in (cue, cue.upper(), cue.capitalize()):
-                found.add_word(form, kind)
+            for joint in JOINTS:
+                found.add_word(cue.replace(" ", joint), kind)
     found.make_automaton()
     return found
 
 
+def _lower(text: str) -> str:
+    """``text`` with A-Z in lower case; every position stays the same."""
+    return text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
+
+
 def _email(text: str, at: int, free: int) -> tuple[int, int] | None:
     start = at
     while start > free and text[start - 1] in LOCAL:
@@ -117,7 +124,7 @@ def personal_spans(text: str | None, anchors: ahocorasick.Automaton) -> list[tup
         return []
     found: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
     free = dict.fromkeys(KINDS, 0)
-    for at, kind in anchors.iter(text):
+    for at, kind in anchors.iter(_lower(text)):
         if at < free[kind]:
             continue
         span = PARSERS[kind](text, at, free[kind])

@@ -144,6 +144,17 @@ def test_cues_find_accounts_logins_and_secrets(make_docs, odd_rows):
     assert masked.where("doc_id = 1").first().text is None
 
 
+def test_cues_count_in_any_spelling():
+    # All of these values are made up.
+    accounts = ["Account Number: 12345678", "Account No. 12345678", "ACCOUNT_NUMBER=12345678", "accountNumber: 12345678"]
+    secrets = ["API key: a1b2c3d4e5f6", "X-Api-Key: a1b2c3d4e5f6", "apiKey = a1b2c3d4e5f6", "Secret Access Key: a1b2c3d4e5f6"]
+    for kind, texts in (("account", accounts), ("secret", secrets)):
+        for text in texts:
+            text = "\u0130\u212a\U0001f600 " + text  # characters whose lower case or encoding is longer
+            start = max(text.rfind(" "), text.rfind("=")) + 1
+            assert pii.personal_spans(text, ANCHORS) == [(kind, start, len(text))], text
+
+
 def test_digits_without_end_take_no_time():
     for text in ("1" * 300_000, "1." * 100_000, "a" * 300_000 + "@", "+1" + " " * 100_000, "0" * 9000 + ".1.1.1"):
         pii.personal_spans(text, ANCHORS)
