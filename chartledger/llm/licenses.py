@@ -7,6 +7,10 @@ is taken out of the text, so a notice inside a longer one is not reported
 again: `apache license version 2 0` yields one label, not also that of any
 Apache license.
 
+Tags such as `SPDX-License-Identifier: MIT OR GPL-2.0-only` and `license =
+"ISC"` hold SPDX identifiers, which are read from the text itself before the
+rules run; each gives its own label, without `-only` and `-or-later`.
+
 Three basic phrases are located as well; their labels always stay. Null and
 empty texts have no words and no labels. Other columns pass through; added
 ones replace those of the same name.
@@ -33,8 +37,15 @@ NAMES = (
     ("lgpl", "lesser general", r"(?:gnu )?lesser general public license"),
     ("gpl-2.0", "general public", r"(?:gnu )?general public license (?:version|v) ?2"),
     ("gpl-3.0", "general public", r"(?:gnu )?general public license (?:version|v) ?3"),
-    ("gpl-2.0", "gpl", r"gpl ?v?2(?: 0)?"),
-    ("gpl-3.0", "gpl", r"gpl ?v?3(?: 0)?"),
+    ("gpl", "general public", r"(?:gnu )?general public license"),
+    ("agpl-3.0", "agpl", r"(?:gnu )?agpl ?(?:version |v ?)?3(?: 0)?"),
+    ("agpl", "agpl", r"(?:gnu )?agpl"),
+    ("lgpl-2.1", "lgpl", r"(?:gnu )?lgpl ?(?:version |v ?)?2 1"),
+    ("lgpl-3.0", "lgpl", r"(?:gnu )?lgpl ?(?:version |v ?)?3(?: 0)?"),
+    ("lgpl", "lgpl", r"(?:gnu )?lgpl"),
+    ("gpl-2.0", "gpl", r"(?:gnu )?gpl ?(?:version |v ?)?2(?: 0)?"),
+    ("gpl-3.0", "gpl", r"(?:gnu )?gpl ?(?:version |v ?)?3(?: 0)?"),
+    ("gpl", "gpl", r"(?:gnu )?gpl"),
     ("gfdl", "free documentation", r"(?:gnu )?free documentation license"),
     ("apache-2.0", "apache", r"apache license (?:version |v ?)?2(?: 0)?"),
     ("apache-1.1", "apache", r"apache (?:software )?license (?:version |v ?)?1 1"),
@@ -86,13 +97,57 @@ FORMS = (
     (r"(?:subject to|governed by|see) (?:the )?(?:terms of )?(?:the )?(?:{})", 0.7),
     (r"{}", 0.4),
 )
-RULES = tuple((label, keywords.split("|"), f"(?<= )(?:{form.format(name)})(?= )", sure) for form, sure in FORMS for label, keywords, name in NAMES)
+# Short names that mean something else in most texts; they count only where a notice introduces them.
+SHORT_NAMES = (
+    ("mit", "mit ", r"mit"),
+    ("isc", "isc ", r"isc"),
+    ("mpl-1.1", "mpl", r"mpl ?(?:version |v ?)?1 1"),
+    ("mpl-2.0", "mpl", r"mpl(?: ?(?:version |v ?)?2(?: 0)?)?"),
+    ("epl-1.0", "epl", r"epl ?(?:version |v ?)?1(?: 0)?"),
+    ("epl-2.0", "epl", r"epl(?: ?(?:version |v ?)?2(?: 0)?)?"),
+    ("bsd", "bsd ", r"bsd"),
+    ("apache", "apache ", r"apache"),
+)
+UNDER = r"under (?:the )?(?:terms of )?(?:the )?"
+# The last form follows a notice that an earlier rule took out.
+SHORT_FORMS = (
+    (r"(?:is |are )?(?:dual )?licensed " + UNDER + "(?:{})", 0.95),
+    (r"(?:released|distributed|published|available) " + UNDER + "(?:{})", 0.9),
+    (r"(?:{}) licen[cs]ed", 0.7),
+    (r"- (?:or|and) (?:the )?(?:{})", 0.7),
+)
+RULES = tuple(
+    (label, keywords.split("|"), f"(?<= )(?:{form.format(name)})(?= )", sure)
+    for forms, names in ((FORMS, NAMES), (SHORT_FORMS, SHORT_NAMES)) for form, sure in forms for label, keywords, name in names
+)
+
+# SPDX identifiers in lower case: those without a version, and the shapes of all others.
+UNVERSIONED = (
+    "mit|mit-0|mit-cmu|isc|0bsd|zlib|unlicense|wtfpl|postgresql|ncsa|curl|openssl|x11|hpnd|json|ruby|vim|beerware|libpng|"
+    "libtiff|ftl|ijg|icu|info-zip|ms-pl|ms-rl|sleepycat|tcl|w3c|fsfap|blessing|cecill-b|cecill-c"
+)
+IDENTIFIER = (
+    rf"(?:{UNVERSIONED}|bsd-[1-4]-clause(?:-[a-z0-9]+){{0,6}}|"
+    r"[a-z][a-z0-9]*(?:-[a-z]+){0,4}-[0-9]+(?:\.[0-9]+[a-z]?){1,3}(?:-[a-z0-9]+){0,6})\+?(?![a-z0-9-])"
+)
+TAG = (
+    r"(?<![a-z0-9])(?:spdx-license-identifier|licen[cs]e)[\"']?[ \t]*[:=][ \t\"'(]*" + IDENTIFIER
+    + rf"(?:[ \t)]+(?:or|and)[ \t(]+{IDENTIFIER}|[ \t)]+with[ \t]+[a-z0-9.-]+){{0,20}}"
+)
+IN_TAG = rf"(?:[:=][ \t\"'(]*|[ \t)](?:or|and)[ \t(]+)({IDENTIFIER})"
+TAG_SURE = 0.98
 
 
 def _gate() -> str:
-    """A pattern found in every text that holds a keyword of any rule, whatever stands between its words."""
-    words = sorted({word for _, keywords, _, _ in RULES for word in keywords if not re.search("licen[sc]e", word)})
-    return f"(?i)licen[sc]e|(?<![0-9a-z])(?:{'|'.join(words).replace(' ', '[^0-9a-z]+')})"
+    """A pattern found in every text that holds a notice, whatever stands between its words.
+
+    Short names are sought behind ``UNDER`` only: their other forms hold
+    `licensed` or follow another notice.
+    """
+    words = {word for _, keywords, _ in NAMES for word in keywords.split("|") if not re.search("licen[sc]e", word)}
+    short = "|".join(sorted({keyword.strip() for _, keyword, _ in SHORT_NAMES}))
+    found = "|".join([*sorted(words), f"{UNDER}(?:{short})"]).replace(" ", "[^0-9a-z]+")
+    return f"(?i)licen[sc]e|(?<![0-9a-z])(?:{found})"
 
 
 #: A text without a match holds no notice.
@@ -104,6 +159,21 @@ def _rules() -> F.Column:
     return F.array(*(F.struct(*(F.lit(value).alias(field) for field, value in zip(fields, rule))) for rule in RULES))
 
 
+def _plain(lowered: F.Column) -> F.Column:
+    """Words between single blanks, with one at either end."""
+    return F.concat(F.lit(" "), F.array_join(F.regexp_extract_all(lowered, F.lit(f"({LETTER_WORD})")), " "), F.lit(" "))
+
+
+def _tag_labels(tags: F.Column) -> F.Column:
+    """The labels of all identifiers in SPDX tags; rules don't tell the versions of some licenses apart, nor do these."""
+
+    def label(identifier: F.Column) -> F.Column:
+        bare = F.regexp_replace(identifier, r"(?:\+|-only|-or-later|-with-.*)$", "")
+        return F.regexp_replace(bare, r"^(cc-by[a-z-]*|gfdl|cddl|eupl|odbl)-[0-9].*$", "$1")
+
+    return F.transform(F.flatten(F.transform(tags, lambda tag: F.regexp_extract_all(tag, F.lit(IN_TAG), F.lit(1)))), label)
+
+
 def find_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``n_words``, ``places`` and ``notices``.
 
@@ -111,11 +181,14 @@ def find_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     ``notices``: the rules' labels, and ``doubt``, the chance that none holds.
     """
     lowered = F.translate(F.col(text), UPPER, UPPER.lower())
-    # Words between single blanks, with one at either end.
-    plain = F.concat(F.lit(" "), F.array_join(F.regexp_extract_all(lowered, F.lit(f"({LETTER_WORD})")), " "), F.lit(" "))
     held = docs.withColumn("n_words", F.coalesce(F.regexp_count(text, F.lit(LETTER_WORD)), F.lit(0)).cast("long")).withColumn(
-        "_plain_words", F.when(F.col(text).rlike(KEYWORDS), plain)
+        "_plain_words", F.when(F.col(text).rlike(KEYWORDS), _plain(lowered))
     )
+    tagged = F.contains(F.col("_plain_words"), F.lit(" license")) | F.contains(F.col("_plain_words"), F.lit(" licence"))
+    held = held.withColumn("_tags", F.when(tagged, F.regexp_extract_all(lowered, F.lit(TAG), F.lit(0))).otherwise(F.array().cast("array<string>")))
+    # What the rules are tried on: the words without those of tags.
+    untagged = F.when(F.size("_tags") > 0, _plain(F.regexp_replace(lowered, TAG, " "))).otherwise(F.col("_plain_words"))
+    held = held.withColumn("_tag_labels", _tag_labels(F.col("_tags"))).withColumn("_rest", untagged)
 
     def places(phrase: str, label: str) -> F.Column:
         # Marks the first word of each place, then looks for marked words.
@@ -134,13 +207,15 @@ def find_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
             ),
         ).otherwise(state)
 
-    start = F.struct(F.col("_plain_words").alias("rest"), F.array().cast("array<string>").alias("labels"), F.lit(1.0).alias("doubt"))
-    tried = F.filter(_rules(), lambda rule: F.exists(rule.keywords, lambda word: F.contains(F.col("_plain_words"), F.concat(F.lit(" "), word))))
+    start = F.struct(
+        F.col("_rest").alias("rest"), F.col("_tag_labels").alias("labels"), F.pow(F.lit(1 - TAG_SURE), F.size("_tag_labels")).alias("doubt")
+    )
+    tried = F.filter(_rules(), lambda rule: F.exists(rule.keywords, lambda word: F.contains(F.col("_rest"), F.concat(F.lit(" "), word))))
     return (
         held.withColumn("places", F.when(F.col("_plain_words").isNotNull(), F.flatten(F.array(*(places(*item) for item in BASE.items())))))
         .withColumn("notices", F.when(F.col("_plain_words").isNotNull(), F.aggregate(tried, start, apply)))
         .withColumn("notices", F.col("notices").dropFields("rest"))
-        .drop("_plain_words")
+        .drop("_plain_words", "_tags", "_tag_labels", "_rest")
     )
 
 

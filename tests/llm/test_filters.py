@@ -229,3 +229,28 @@ def test_notices_without_the_word_license(make_docs):
     }
     found = licenses.find_licenses(make_docs([(k, t, "s") for k, t in enumerate(texts)])).collect()
     assert [r.notices.labels for r in sorted(found, key=lambda r: r.doc_id)] == [[label] for label in texts.values()]
+
+
+def test_spdx_identifiers_and_short_names(make_docs):
+    texts = {
+        "SPDX-License-Identifier: MIT": ["mit"],
+        "// SPDX-License-Identifier: ISC\nint main": ["isc"],
+        "SPDX-License-Identifier: MPL-2.0.": ["mpl-2.0"],
+        "SPDX-License-Identifier: LGPL-2.1-only": ["lgpl-2.1"],
+        "SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0) OR BSD-3-Clause AND MIT */": ["gpl-2.0", "bsd-3-clause", "mit"],
+        'license = "MIT OR Apache-2.0"': ["mit", "apache-2.0"],
+        "SPDX-License-Identifier: CC-BY-SA-4.0": ["cc-by-sa"],
+        "Add an SPDX-License-Identifier: line to each file. Driver license: CA-1234567": [],
+        "licensed under the GPL": ["gpl"],
+        "Released under MIT": ["mit"],
+        "available under the terms of the ISC": ["isc"],
+        "licensed under the MPL": ["mpl-2.0"],
+        "Distributed under the LGPL": ["lgpl"],
+        "licensed under the GNU AGPL, version 3": ["agpl-3.0"],
+        "licensed under Apache 2.0 or MIT": ["apache-2.0", "mit"],
+        "an MIT-licensed tool": ["mit"],
+        "Reis mit Huhn, published with an ISC report": [],
+    }
+    found = licenses.find_licenses(make_docs([(k, t, "s") for k, t in enumerate(texts)])).collect()
+    labels = [r.notices.labels if r.notices else [] for r in sorted(found, key=lambda r: r.doc_id)]
+    assert dict(zip(texts, labels)) == texts
