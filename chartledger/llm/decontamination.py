@@ -3,14 +3,16 @@
 The hashes of the benchmark's windows of ten words are sent to every task. A
 document's words are first looked up in the benchmark's vocabulary; only where
 enough known words follow each other are whole windows looked up by hash, and
-those found are compared word by word.
+those found are compared word by word. Windows that repeat are compared once,
+so a long text of equal words takes no longer than any other.
 
 A benchmark larger than ``BLOCK_BYTES`` is scanned for in blocks of that
 size, one after the other, so the table sent to tasks stays bounded.
 
 Null and empty texts have no words and are clean. Items without words match
 nothing. Windows of an item without an id mark words, but name no item.
-Other columns pass through.
+Repeated documents are searched alike, repeated items count as one, and very
+long texts are searched whole. Other columns pass through.
 """
 
 from __future__ import annotations
@@ -36,7 +38,7 @@ FOUND = "struct<n_words: long, spans: array<struct<start: long, end: long>>, ite
 
 
 class Windows:
-    """The windows of a benchmark: hashes in order, and where in the benchmark each one starts.
+    """The windows of a benchmark by length.
 
     Measured on random words, it takes ten times the bytes of the benchmark's
     text while it is made, and two to three times afterwards. ``items`` are
@@ -57,19 +59,59 @@ class Windows:
         self.ends = np.cumsum(lengths, dtype=np.int64)
         left = np.repeat(self.ends, lengths) - np.arange(len(self.words))  # words up to the item's end
         first = np.repeat(np.minimum(lengths, size).astype(np.int64), lengths) if texts else left
-        #: By window length: sorted hashes and the starts that belong to them.
-        self.by_size: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        #: By window length, the different windows.
+        self.by_size: dict[int, Distinct] = {}
         for n in sorted({min(k, size) for k in lengths}):
             starts = np.flatnonzero((first == n) & (left >= n))
-            hashes = window_hashes(self.words, n)[starts]
-            order = np.argsort(hashes)
-            self.by_size[n] = hashes[order], starts[order].astype(np.int32)
+            self.by_size[n] = Distinct(self.words, n, starts, np.searchsorted(self.ends, starts, side="right"))
 
-    def holders(self, ids: np.ndarray, low: int, high: int) -> np.ndarray | None:
-        """Numbers of the items that hold the words ``ids``, compared word by word; None if none does."""
-        starts = self.by_size[len(ids)][1][low:high]
-        starts = starts[(self.words[starts[:, None] + np.arange(len(ids))] == ids).all(axis=1)]
-        return np.unique(np.searchsorted(self.ends, starts, side="right")) if len(starts) else None
+
+class Distinct:
+    """Different windows of one length in order of their hashes, each with the items that hold it.
+
+    A window that repeats, in one item or in many, is kept and compared once.
+    """
+
+    def __init__(self, words: np.ndarray, size: int, starts: np.ndarray, items: np.ndarray):
+        hashes = window_hashes(words, size)[starts]
+        order = np.argsort(hashes, kind="stable")
+        hashes, starts, items = hashes[order], starts[order], items[order]
+        new = np.ones(len(starts), bool)
+        new[1:] = hashes[1:] != hashes[:-1]
+        # Other words with the same hash are a window of their own.
+        lead = starts[np.maximum.accumulate(np.where(new, np.arange(len(starts)), 0))]
+        new |= ~same_words(words, starts, words, lead, size)
+        self.words, self.size = words, size
+        self.hashes, self.starts = hashes[new], starts[new].astype(np.int32)
+        pairs = np.unique((np.cumsum(new) - 1) << 32 | items)
+        #: The items of window k are ``items[first[k] : first[k + 1]]``.
+        self.items = (pairs & 0xFFFFFFFF).astype(np.int32)
+        self.first = np.searchsorted(pairs >> 32, np.arange(len(self.starts) + 1)).astype(np.int32)
+
+    def find(self, ids: np.ndarray) -> tuple[np.ndarray, set[int]]:
+        """Where windows start in the words ``ids`` of a document, and which items hold them."""
+        own = window_hashes(ids, self.size)
+        at = np.searchsorted(self.hashes, own)
+        place = np.flatnonzero(self.hashes.take(at, mode="clip") == own)
+        at, found, held = at[place], [], set()
+        while len(place):
+            same = same_words(ids, place, self.words, self.starts[at], self.size)
+            found.append(place[same])
+            for k in np.unique(at[same]).tolist():
+                held.update(self.items[self.first[k] : self.first[k + 1]].tolist())
+            # Windows with equal hashes follow each other.
+            place, at = place[~same], at[~same] + 1
+            more = self.hashes.take(at, mode="clip") == own[place]
+            place, at = place[more & (at < len(self.hashes))], at[more & (at < len(self.hashes))]
+        return np.sort(np.concatenate(found)) if found else place, held
+
+
+def same_words(a: np.ndarray, at_a: np.ndarray, b: np.ndarray, at_b: np.ndarray, size: int) -> np.ndarray:
+    """Whether ``size`` words from each place in ``a`` are those from the place in ``b``."""
+    same = np.ones(len(at_a), bool)
+    for k in range(size):
+        same &= a[at_a + k] == b[at_b + k]
+    return same
 
 
 def window_hashes(ids: np.ndarray, size: int) -> np.ndarray:
@@ -98,20 +140,22 @@ class Scanner:
         start = runs[0][0]
         # Unknown words between the runs get a number that no window holds.
         ids = np.fromiter(map(known.get, words[start : runs[-1][1]], repeat(-1)), np.int32)
-        for size, (hashes, _) in self.windows.by_size.items():
-            own = window_hashes(ids, size)
-            low = np.searchsorted(hashes, own)
-            found = np.flatnonzero(hashes.take(low, mode="clip") == own)
-            high = np.searchsorted(hashes, own[found], side="right")
-            for k, first, last in zip(found.tolist(), low[found], high):
-                holders = self.windows.holders(ids[k : k + size], first, last)
-                if holders is not None:
-                    spans.append((start + k, start + k + size))
-                    items.update(holders.tolist())
+        for size, windows in self.windows.by_size.items():
+            places, held = windows.find(ids)
+            spans += joined(places + start, size)
+            items |= held
         names = {self.windows.names[k] for k in items}
         return merge(spans), names - {None}
 
 
+def joined(starts: np.ndarray, size: int) -> list[tuple[int, int]]:
+    """Spans covered by windows that start at ``starts``, in order."""
+    if not len(starts):
+        return []
+    gap = np.flatnonzero(np.diff(starts) > size)
+    return list(zip(starts[np.r_[0, gap + 1]].tolist(), (starts[np.r_[gap, len(starts) - 1]] + size).tolist()))
+
+
 def merge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Spans in order, those that touch or overlap joined."""
     out: list[tuple[int, int]] = []

@@ -12,7 +12,8 @@ Tags such as `SPDX-License-Identifier: MIT OR GPL-2.0-only` and `license =
 rules run; each gives its own label, without `-only` and `-or-later`.
 
 Three basic phrases are located as well; their labels always stay. Null and
-empty texts have no words and no labels. Other columns pass through; added
+empty texts have no words and no labels. Repeated rows are scanned alike, very
+long texts whole. Other columns pass through; added
 ones replace those of the same name.
 """
 
@@ -27,16 +28,28 @@ from chartledger.llm.common import LETTER_WORD, UPPER, table
 
 BASE = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Label, keywords, and the name as a pattern over lower-case words; longer names stand before those they hold.
+# Label, keywords, and a license's name or the words that open its text, as a pattern over lower-case words; longer names stand before those they hold.
 # Every text that the pattern matches has one of the keywords, each from the start of a word.
 NAMES = (
+    ("mit", "permission is hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("isc", "permission to use", r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd-3-clause", "redistribution and use", r"redistribution and use in source and binary forms with or without modification are permitted(?=.* neither the names? of )"),
+    ("bsd-2-clause", "redistribution and use", r"redistribution and use in source and binary forms with or without modification are permitted"),
+    ("unlicense", "free and unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("cc-by-nc-nd", "creativecommons org", r"creativecommons org licenses by nc nd"),
+    ("cc-by-nc-sa", "creativecommons org", r"creativecommons org licenses by nc sa"),
+    ("cc-by-nc", "creativecommons org", r"creativecommons org licenses by nc"),
+    ("cc-by-nd", "creativecommons org", r"creativecommons org licenses by nd"),
+    ("cc-by-sa", "creativecommons org", r"creativecommons org licenses by sa"),
+    ("cc-by", "creativecommons org", r"creativecommons org licenses by"),
+    ("cc0-1.0", "creativecommons org", r"creativecommons org publicdomain zero(?: 1 0)?"),
     ("agpl-3.0", "affero general", r"(?:gnu )?affero general public license(?: as published by the free software foundation)?(?: either)? (?:version|v) ?3"),
     ("agpl", "affero general", r"(?:gnu )?affero general public license"),
-    ("lgpl-2.1", "lesser general", r"(?:gnu )?lesser general public license (?:version|v) ?2 1"),
-    ("lgpl-3.0", "lesser general", r"(?:gnu )?lesser general public license (?:version|v) ?3"),
+    ("lgpl-2.1", "lesser general", r"(?:gnu )?lesser general public license(?: as published by the free software foundation)?(?: either)? (?:version|v) ?2 1"),
+    ("lgpl-3.0", "lesser general", r"(?:gnu )?lesser general public license(?: as published by the free software foundation)?(?: either)? (?:version|v) ?3"),
     ("lgpl", "lesser general", r"(?:gnu )?lesser general public license"),
-    ("gpl-2.0", "general public", r"(?:gnu )?general public license (?:version|v) ?2"),
-    ("gpl-3.0", "general public", r"(?:gnu )?general public license (?:version|v) ?3"),
+    ("gpl-2.0", "general public", r"(?:gnu )?general public license(?: as published by the free software foundation)?(?: either)? (?:version|v) ?2"),
+    ("gpl-3.0", "general public", r"(?:gnu )?general public license(?: as published by the free software foundation)?(?: either)? (?:version|v) ?3"),
     ("gpl", "general public", r"(?:gnu )?general public license"),
     ("agpl-3.0", "agpl", r"(?:gnu )?agpl ?(?:version |v ?)?3(?: 0)?"),
     ("agpl", "agpl", r"(?:gnu )?agpl"),
@@ -47,7 +60,7 @@ NAMES = (
     ("gpl-3.0", "gpl", r"(?:gnu )?gpl ?(?:version |v ?)?3(?: 0)?"),
     ("gpl", "gpl", r"(?:gnu )?gpl"),
     ("gfdl", "free documentation", r"(?:gnu )?free documentation license"),
-    ("apache-2.0", "apache", r"apache license (?:version |v ?)?2(?: 0)?"),
+    ("apache-2.0", "apache", r"apache (?:software )?license (?:version |v ?)?2(?: 0)?"),
     ("apache-1.1", "apache", r"apache (?:software )?license (?:version |v ?)?1 1"),
     ("apache-2.0", "apache 2", r"apache 2(?: 0)?"),
     ("mit", "mit license|expat license|x11 license", r"(?:mit|expat|x11) license"),
@@ -91,7 +104,6 @@ NAMES = (
 )
 # How notices introduce a name, from the surest to the bare mention, and how sure each one is.
 FORMS = (
-    (r"spdx license identifier (?:{})", 0.98),
     (r"(?:is |are )?(?:dual )?licensed under (?:the )?(?:terms of )?(?:the )?(?:{})", 0.95),
     (r"(?:released|distributed|published|available|dedicated) (?:under|to) (?:the )?(?:terms of )?(?:the )?(?:{})", 0.9),
     (r"(?:subject to|governed by|see) (?:the )?(?:terms of )?(?:the )?(?:{})", 0.7),
@@ -99,6 +111,18 @@ FORMS = (
 )
 # Short names that mean something else in most texts; they count only where a notice introduces them.
 SHORT_NAMES = (
+    ("mit", "permission is hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("isc", "permission to use", r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd-3-clause", "redistribution and use", r"redistribution and use in source and binary forms with or without modification are permitted(?=.* neither the names? of )"),
+    ("bsd-2-clause", "redistribution and use", r"redistribution and use in source and binary forms with or without modification are permitted"),
+    ("unlicense", "free and unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("cc-by-nc-nd", "creativecommons org", r"creativecommons org licenses by nc nd"),
+    ("cc-by-nc-sa", "creativecommons org", r"creativecommons org licenses by nc sa"),
+    ("cc-by-nc", "creativecommons org", r"creativecommons org licenses by nc"),
+    ("cc-by-nd", "creativecommons org", r"creativecommons org licenses by nd"),
+    ("cc-by-sa", "creativecommons org", r"creativecommons org licenses by sa"),
+    ("cc-by", "creativecommons org", r"creativecommons org licenses by"),
+    ("cc0-1.0", "creativecommons org", r"creativecommons org publicdomain zero(?: 1 0)?"),
     ("mit", "mit ", r"mit"),
     ("isc", "isc ", r"isc"),
     ("mpl-1.1", "mpl", r"mpl ?(?:version |v ?)?1 1"),

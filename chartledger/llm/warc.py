@@ -3,11 +3,14 @@
 ``spark.read.format("warc").load(folder)`` gives a row per record. Files are
 the partitions. Filters on the record type and on other header columns are
 applied to the headers, and the body of a record that they rule out is skipped
-unread, as are all bodies if the ``payload`` option is `false`. Bodies are
-HTTP responses with a compressed payload; headers are not compressed.
+unread, as are all bodies if the ``payload`` option is `false`. The payload of
+an HTTP message is what follows its own head, that of any other record its
+whole body; revisits have none. Headers are not compressed.
 
 ``df.write.format("warc").mode("append").save(folder)`` writes records with
-the columns of ``SCHEMA``. Only files that a finished job lists are read back, so
+the columns of ``SCHEMA``. URLs are kept as they are; a line break in one
+becomes `%0A`. Repeated rows give repeated records, and a record of any length
+is held in memory by itself. Only files that a finished job lists are read back, so
 lost or repeated tasks leave no records.
 """
 
@@ -16,6 +19,7 @@ from __future__ import annotations
 import gzip
 import io
 import json
+import time
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -42,31 +46,34 @@ HEADERS = {
 }
 COLUMNS = [*HEADERS, "payload"]
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Encoding: gzip\r\n\r\n"
+#: How a revisit says that its payload is that of another record.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Payloads from this size on are stored once.
 LEAST_SHARED = 100
 
 
 def _value(text) -> str:
-    """A header value: line breaks would end it."""
-    return str(text).replace("%", "%25").replace("\r", "%0D").replace("\n", "%0A")
+    """A header value. Line breaks would end it and are written as a URL holds them."""
+    return str(text).replace("\r", "%0D").replace("\n", "%0A")
 
 
-def _plain(text: str) -> str:
-    return text.replace("%0A", "\n").replace("%0D", "\r").replace("%25", "%")
-
-
-def record(row: dict) -> bytes:
-    """One archive record."""
-    body = HTTP_HEAD
-    if row["payload"] is not None:
-        body += gzip.compress(row["payload"], 6, mtime=0)
+def record(row: dict, date: str) -> bytes:
+    """One archive record, made at ``date``. Responses and revisits are HTTP messages, others bare content."""
+    http = row["record_type"] in ("response", "revisit")
+    body = row["payload"] or b""
+    if http:
+        body = HTTP_HEAD + (gzip.compress(body, 6, mtime=0) if row["payload"] is not None else b"")
     lines = [f"{header}: {_value(row[column])}" for column, header in HEADERS.items() if row[column] is not None]
-    head = "\r\n".join(["WARC/1.1", *lines, "Content-Type: application/http; msgtype=response", f"Content-Length: {len(body)}"])
+    lines.append(f"WARC-Date: {date}")
+    if row["record_type"] == "revisit":
+        lines.append(f"WARC-Profile: {SAME_PAYLOAD}")
+    kind = "application/http; msgtype=response" if http else "application/octet-stream"
+    head = "\r\n".join(["WARC/1.1", *lines, f"Content-Type: {kind}", f"Content-Length: {len(body)}"])
     return head.encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
 
 
 def payload(body: bytes) -> bytes:
-    """What an HTTP response carries, decoded."""
+    """What an HTTP message carries, decoded."""
     head, _, content = body.partition(b"\r\n\r\n")
     return gzip.decompress(content) if content and b"content-encoding: gzip" in head.lower() else content
 
@@ -77,19 +84,22 @@ def records(file, wanted=lambda row: True, with_payload: bool = True) -> Iterato
     while line := file.readline():
         if not line.strip():
             continue
-        row, length = dict.fromkeys(COLUMNS), 0
+        row, length, http = dict.fromkeys(COLUMNS), 0, False
         while (line := file.readline()).strip():
             name, _, value = line.decode("utf-8", "replace").partition(":")
             name, value = name.strip().lower(), value.strip("\r\n").removeprefix(" ")
             if name == "content-length":
                 length = int(value)
+            elif name == "content-type":
+                http = value.strip().lower().startswith("application/http")
             elif name in names:
-                row[names[name]] = int(value) if names[name] == "payload_bytes" else _plain(value)
+                row[names[name]] = int(value) if names[name] == "payload_bytes" else value
         if not wanted(row):
             file.seek(length, 1)
             continue
-        if with_payload and row["record_type"] == "response":
-            row["payload"] = payload(file.read(length))
+        if with_payload and row["record_type"] != "revisit":
+            body = file.read(length)
+            row["payload"] = payload(body) if http else body
         else:
             file.seek(length, 1)
         yield tuple(row[c] for c in COLUMNS)
@@ -147,11 +157,11 @@ class ArchiveWriter(DataSourceArrowWriter):
     def write(self, iterator):
         store, folder = fs.FileSystem.from_uri(self.path)
         store.create_dir(folder, recursive=True)
-        name = f"part-{uuid.uuid4().hex}.warc"
+        name, date = f"part-{uuid.uuid4().hex}.warc", time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime())
         with store.open_output_stream(f"{folder}/{name}") as out:
             for batch in iterator:
                 for row in batch.to_pylist():
-                    out.write(record(row))
+                    out.write(record(row, date))
         return Written(name)
 
     def commit(self, messages):

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import random
 import re
+import time
 from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import numpy as np
+
 from chartledger.llm import decontamination, licenses, pii, quality
 
 BLANKS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -50,6 +54,22 @@ def test_symbols_and_repeated_lines_reject_a_document_of_a_good_host(make_docs):
     assert {r.doc_id for r in quality.keep_good(make_docs(rows)).collect()} == set(range(50))
 
 
+def test_the_host_decides_on_a_doubtful_document(make_docs):
+    text = lambda k, symbols: " ".join(f"w{k}x{j}" + "&" * (j < symbols) for j in range(40))
+    rows = [(k, text(k, 0), "good") for k in range(200)] + [(1000 + k, text(k, 0) if k % 2 else "short", "bad") for k in range(200)]
+    rows += [(5000, text(5000, 33), "good"), (5001, text(5001, 33), "bad"), (5002, text(5002, 20), "bad"), (5003, text(5003, 41) + "&", "good")]
+    kept = {r.doc_id for r in quality.keep_good(make_docs(rows)).collect()}
+    assert kept == {*range(200), *range(1001, 1200, 2), 5000, 5002}
+
+
+def test_small_hosts_are_judged_by_what_is_usual(spark):
+    """Thousands of hosts with one to three documents, of which a fifth fail by chance."""
+    random.seed(7)
+    rows = [(f"h{k}", random.random() < 0.2) for k in range(6000) for _ in range(1 + k % 3)]
+    rates = quality.host_rates(spark.createDataFrame(rows, "source string, failed boolean")).collect()
+    assert len(rates) == 6000 and all(abs(r.rate - 0.2) < 0.1 for r in rates)
+
+
 def test_quality_of_odd_rows(make_docs, odd_rows):
     docs = make_docs(odd_rows)
     judged = quality.judge(quality.measure(docs)).collect()
@@ -89,6 +109,25 @@ def test_benchmark_passages_equal_a_plain_search_in_one_block_and_in_several(spa
     assert decontamination.drop_contaminated(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_long_texts_of_equal_words_are_searched_in_seconds():
+    text = b"same " * 200_000
+    windows = decontamination.Windows([("1", text), ("2", text + b"end"), ("3", b"same same other " * 9)])
+    began = time.process_time()
+    spans, items = decontamination.Scanner(windows).find(text.split())
+    assert spans == [(0, 200_000)] and items == {"1", "2"} and time.process_time() - began < 20
+
+
+def test_windows_with_equal_hashes_are_told_apart(monkeypatch):
+    monkeypatch.setattr(decontamination, "window_hashes", lambda ids, size: np.zeros(max(0, len(ids) - size + 1), np.uint64))
+    words = " ".join(random.Random(1).choice("abc") for _ in range(300))
+    items = [(str(k), words[60 * k : 60 * k + 40]) for k in range(5)]
+    scanner = decontamination.Scanner(decontamination.Windows([(i, t.encode()) for i, t in items]))
+    for text in (words, words[::-1], words[100:150]):
+        spans, found = scanner.find(text.encode().split())
+        n, hit, held = plain_leaks(text, items)
+        assert (sum(e - s for s, e in spans), sorted(found)) == (hit, held)
+
+
 def plain_spans(text):
     """The base kinds by whole-text patterns."""
     patterns = {
@@ -202,6 +241,8 @@ def spellings(parsed):
             more = [chr(c) for _, c in value]
         elif str(op) == "BRANCH":
             more = [text for branch in value[1] for text in spellings(branch)]
+        elif str(op) == "ASSERT":  # only texts that go on like this
+            more = [" and neither the name of it"]
         elif str(op) == "SUBPATTERN":
             more = spellings(value[-1])
         else:
@@ -218,6 +259,24 @@ def test_every_license_name_is_found_alone_in_a_text(make_docs):
     assert [(name, labels[k]) for k, name in enumerate(names) if labels[k] != [name[0]]] == []
 
 
+def test_the_texts_of_licenses_get_their_labels(make_docs):
+    """How the licenses themselves begin."""
+    grant = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    gnu = "it under the terms of the GNU {} General Public License as published by\nthe Free Software Foundation; either version {} of the License, or"
+    texts = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\")": "mit",
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided": "isc",
+        grant + " 1. Redistributions of source code must retain the above copyright notice.": "bsd-2-clause",
+        grant + " 3. Neither the name of the copyright holder nor the names of its contributors may be used": "bsd-3-clause",
+        gnu.format("", 2): "gpl-2.0", gnu.format("", 3): "gpl-3.0", gnu.format("Lesser", "2.1"): "lgpl-2.1", gnu.format("Affero", 3): "agpl-3.0",
+        "The Apache Software License, Version 2.0": "apache-2.0",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file': "apache-2.0",
+        "https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa", "http://creativecommons.org/publicdomain/zero/1.0/": "cc0-1.0",
+    }
+    found = licenses.find_licenses(make_docs([(k, t, "s") for k, t in enumerate(texts)])).collect()
+    assert {r.text: r.notices and r.notices.labels for r in found} == {t: [label] for t, label in texts.items()}
+
+
 def test_notices_without_the_word_license(make_docs):
     texts = {
         "This code is released under GPLv3.": "gpl-3.0",

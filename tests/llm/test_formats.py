@@ -141,9 +141,29 @@ def test_url_rules_equal_a_plain_search(spark):
     assert urls.judge_urls(pages, urls.rules_table(spark).limit(0)).where("verdict = 'allow'").count() == len(got)
 
 
+def test_records_of_every_kind_are_read_from_an_archive_made_elsewhere(spark, tmp_path):
+    """Made-up records as other tools write them."""
+    kinds = [
+        ("conversion", "text/plain", b"plain text\r\n\r\nof a page", b"plain text\r\n\r\nof a page"), ("metadata", "application/warc-fields", b"a: b\r\n", b"a: b\r\n"),
+        ("request", "application/http; msgtype=request", b"POST /x HTTP/1.1\r\nHost: h\r\n\r\nform=1", b"form=1"), ("resource", "image/png", b"", b""),
+        ("response", "application/http;msgtype=response", b"HTTP/1.1 200 OK\r\n\r\n<p>", b"<p>"), ("revisit", "application/http", b"HTTP/1.1 304 Not Modified\r\n\r\n", None),
+    ]
+    record = "WARC/1.0\r\nWARC-Type: {}\r\nWARC-Target-URI: http://x/a%0Ab%20c?{}\r\nContent-Type: {}\r\nContent-Length: {}\r\n\r\n"
+    data = b"".join(record.format(kind, n, mime, len(body)).encode() + body + b"\r\n\r\n" for n, (kind, mime, body, _) in enumerate(kinds))
+    (tmp_path / "other.warc").write_bytes(data)
+    warc.register(spark)
+    rows = spark.read.format("warc").load(str(tmp_path)).orderBy("target_uri").collect()
+    assert [(r.record_type, r.target_uri, r.payload and bytes(r.payload)) for r in rows] == [(kind, f"http://x/a%0Ab%20c?{n}", want) for n, (kind, _, _, want) in enumerate(kinds)]
+    again = str(tmp_path / "again")
+    spark.createDataFrame(rows, warc.SCHEMA).write.format("warc").mode("append").save(again)
+    assert spark.read.format("warc").load(again).orderBy("target_uri").collect() == rows
+    text = b"".join(f.read_bytes() for f in (tmp_path / "again").glob("*.warc"))
+    assert text.count(b"WARC-Date: 20") == 6 and text.count(b"WARC-Profile: http") == 1
+
+
 def test_archives_give_back_pages_and_skip_what_is_filtered(spark, tmp_path):
     same = "é" * 60
-    pages = [(5, "http://a/\r\nX: 1", same), (3, None, same), (9, "http://b/", "é" * 20), (8, "c", "é" * 20), (7, "d", None), (None, "e", same), (3, None, same), (1, "f", "\r\n\r\n" + same)]
+    pages = [(5, "http://a/\r\nX: 1", same), (3, None, same), (9, "http://b/%0A%25 ?q=50%", "é" * 20), (8, "c", "é" * 20), (7, "d", None), (None, "e", same), (3, None, same), (1, "f", "\r\n\r\n" + same)]
     warc.register(spark)
     records = warc.page_archive(spark.createDataFrame(pages, "page_id long, url string, html string"))
     folder = str(tmp_path / "archive")
@@ -153,7 +173,7 @@ def test_archives_give_back_pages_and_skip_what_is_filtered(spark, tmp_path):
     got = {(r.page_id, r.url): r for r in warc.archived_pages(archive).collect()}
     assert len(got) == 7
     for page_id, url, html in pages:
-        r, data = got[page_id, url], (html or "").encode()
+        r, data = got[page_id, url and url.replace("\r\n", "%0D%0A")], (html or "").encode()
         assert (r.payload_bytes, r.payload_digest) == (len(data), hashlib.sha256(data).hexdigest())
         revisit = html == same and page_id != 3
         assert (r.record_type, r.refers_to) == (("revisit", 3) if revisit else ("response", None))
