@@ -1,15 +1,17 @@
 """Finding license notices in texts with ordered signature rules.
 
-A text is first searched for the keywords of all rules; only texts that hold
-one are reduced to lower-case words and tried against the rules whose own
-keywords they hold. Rules run from the most to the least specific. What a rule has matched
-is taken out of the text, so a notice inside a longer one is not reported
-again: `apache license version 2 0` yields one label, not also that of any
-Apache license.
+Only texts that hold one of the rules' keywords are searched. They are reduced
+to lower-case words and scanned once with all rules, which stand in order of
+priority: whole license texts first, then names behind an introduction such as
+`licensed under`, then bare names. Each match is an interval of words. The
+first rule that fits at a word takes its interval, and what lies within is not
+reported again: `apache license version 2 0` yields one label, and the licenses
+that the text of the GPL names are not those of the document.
 
 Tags such as `SPDX-License-Identifier: MIT OR GPL-2.0-only` and `license =
-"ISC"` hold SPDX identifiers, which are read from the text itself before the
-rules run; each gives its own label, without `-only` and `-or-later`.
+"ISC"` hold SPDX identifiers, which are read from the text itself; each gives
+its own label, without `-only` and `-or-later`. A label without a version is
+left out where the same license is found with one.
 
 Three basic phrases are located as well; their labels always stay. Null and
 empty texts have no words and no labels. Repeated rows are scanned alike, very
@@ -20,6 +22,8 @@ ones replace those of the same name.
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,14 +32,30 @@ from chartledger.llm.common import LETTER_WORD, UPPER, table
 
 BASE = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Label, keywords, and a license's name or the words that open its text, as a pattern over lower-case words; longer names stand before those they hold.
+# License texts: label, keyword, and pattern over lower-case words, from the opening words to the last that tell the license.
+# The distances are above the length of the longest published version.
+GNU_END = (
+    "end of terms and conditions(?: how to apply .{0,6000}?(?:follow the gnu agpl|"
+    "instead of this license(?: but first .{0,100}?why not lgpl html)?))?"
+)
+GRANT = "redistribution and use in source and binary forms with or without modification are permitted"
+TEXTS = (
+    ("gpl-3.0", "general public", "gnu general public license version 3 29 june 2007 .{0,50000}?" + GNU_END),
+    ("gpl-2.0", "general public", "gnu general public license version 2 june 1991 .{0,50000}?" + GNU_END),
+    ("agpl-3.0", "affero general", "gnu affero general public license version 3 19 november 2007 .{0,50000}?" + GNU_END),
+    ("lgpl-2.1", "lesser general", "gnu lesser general public license version 2 1 february 1999 .{0,50000}?" + GNU_END),
+    ("lgpl-3.0", "lesser general", "gnu lesser general public license version 3 29 june 2007 .{0,20000}?choose that version for the library"),
+    ("apache-2.0", "apache", "apache license version 2 0 january 2004 .{0,20000}?end of terms and conditions"),
+    ("mpl-2.0", "mozilla public", "mozilla public license version 2 0 1 definitions .{0,30000}?as defined by the mozilla public license v 2 0"),
+    ("mit", "permission is hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("isc", "permission to use", "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd-3-clause", "redistribution and use", GRANT + " .{0,2000}?neither the names? of"),
+    ("bsd-2-clause", "redistribution and use", GRANT),
+    ("unlicense", "free and unencumbered", "this is free and unencumbered software released into the public domain"),
+)
+# Names: label, keywords, and pattern over lower-case words; longer names stand before those they hold.
 # Every text that the pattern matches has one of the keywords, each from the start of a word.
 NAMES = (
-    ("mit", "permission is hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
-    ("isc", "permission to use", r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted"),
-    ("bsd-3-clause", "redistribution and use", r"redistribution and use in source and binary forms with or without modification are permitted(?=.* neither the names? of )"),
-    ("bsd-2-clause", "redistribution and use", r"redistribution and use in source and binary forms with or without modification are permitted"),
-    ("unlicense", "free and unencumbered", r"this is free and unencumbered software released into the public domain"),
     ("cc-by-nc-nd", "creativecommons org", r"creativecommons org licenses by nc nd"),
     ("cc-by-nc-sa", "creativecommons org", r"creativecommons org licenses by nc sa"),
     ("cc-by-nc", "creativecommons org", r"creativecommons org licenses by nc"),
@@ -102,27 +122,16 @@ NAMES = (
     ("cc-by", "creative commons", r"creative commons attribution"),
     ("public-domain", "public domain", r"public domain"),
 )
-# How notices introduce a name, from the surest to the bare mention, and how sure each one is.
-FORMS = (
-    (r"(?:is |are )?(?:dual )?licensed under (?:the )?(?:terms of )?(?:the )?(?:{})", 0.95),
-    (r"(?:released|distributed|published|available|dedicated) (?:under|to) (?:the )?(?:terms of )?(?:the )?(?:{})", 0.9),
-    (r"(?:subject to|governed by|see) (?:the )?(?:terms of )?(?:the )?(?:{})", 0.7),
-    (r"{}", 0.4),
+UNDER = r"under (?:the )?(?:terms of )?(?:the )?"
+# How notices introduce a name, from the surest, and how sure each one is.
+INTRODUCED = (
+    (r"(?:dual )?licensed " + UNDER, 0.95),
+    (r"(?:released|distributed|published|available|dedicated) (?:under|to) (?:the )?(?:terms of )?(?:the )?", 0.9),
 )
+MENTIONED = (r"(?:subject to|governed by|see) (?:the )?(?:terms of )?(?:the )?", 0.7)
+WHOLE_TEXT, BARE = 0.98, 0.4
 # Short names that mean something else in most texts; they count only where a notice introduces them.
 SHORT_NAMES = (
-    ("mit", "permission is hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
-    ("isc", "permission to use", r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted"),
-    ("bsd-3-clause", "redistribution and use", r"redistribution and use in source and binary forms with or without modification are permitted(?=.* neither the names? of )"),
-    ("bsd-2-clause", "redistribution and use", r"redistribution and use in source and binary forms with or without modification are permitted"),
-    ("unlicense", "free and unencumbered", r"this is free and unencumbered software released into the public domain"),
-    ("cc-by-nc-nd", "creativecommons org", r"creativecommons org licenses by nc nd"),
-    ("cc-by-nc-sa", "creativecommons org", r"creativecommons org licenses by nc sa"),
-    ("cc-by-nc", "creativecommons org", r"creativecommons org licenses by nc"),
-    ("cc-by-nd", "creativecommons org", r"creativecommons org licenses by nd"),
-    ("cc-by-sa", "creativecommons org", r"creativecommons org licenses by sa"),
-    ("cc-by", "creativecommons org", r"creativecommons org licenses by"),
-    ("cc0-1.0", "creativecommons org", r"creativecommons org publicdomain zero(?: 1 0)?"),
     ("mit", "mit ", r"mit"),
     ("isc", "isc ", r"isc"),
     ("mpl-1.1", "mpl", r"mpl ?(?:version |v ?)?1 1"),
@@ -132,17 +141,19 @@ SHORT_NAMES = (
     ("bsd", "bsd ", r"bsd"),
     ("apache", "apache ", r"apache"),
 )
-UNDER = r"under (?:the )?(?:terms of )?(?:the )?"
-# The last form follows a notice that an earlier rule took out.
-SHORT_FORMS = (
-    (r"(?:is |are )?(?:dual )?licensed " + UNDER + "(?:{})", 0.95),
-    (r"(?:released|distributed|published|available) " + UNDER + "(?:{})", 0.9),
-    (r"(?:{}) licen[cs]ed", 0.7),
-    (r"- (?:or|and) (?:the )?(?:{})", 0.7),
-)
-RULES = tuple(
-    (label, keywords.split("|"), f"(?<= )(?:{form.format(name)})(?= )", sure)
-    for forms, names in ((FORMS, NAMES), (SHORT_FORMS, SHORT_NAMES)) for form, sure in forms for label, keywords, name in names
+
+
+def _any(rules) -> str:
+    return "|".join(pattern for *_, pattern in rules)
+
+
+_INTRODUCTION = "|".join(pattern for pattern, _ in INTRODUCED)
+#: A name that follows a match, as in `under Apache 2.0 or MIT`.
+_NEXT = rf"(?!^)\G (?:or|and) (?:the )?(?:{_any(NAMES)}|{_any(SHORT_NAMES)})"
+#: All rules in order of priority; a match holds the blank before its first word.
+SIGNATURES = (
+    rf"(?s)(?: (?:{_any(TEXTS)}|(?:{_INTRODUCTION})(?:{_any(NAMES)}|{_any(SHORT_NAMES)})|(?:{MENTIONED[0]})?(?:{_any(NAMES)})|"
+    rf"(?:{_any(SHORT_NAMES)}) licen[cs]ed)|{_NEXT})(?= )"
 )
 
 # SPDX identifiers in lower case: those without a version, and the shapes of all others.
@@ -156,7 +167,7 @@ IDENTIFIER = (
 )
 TAG = (
     r"(?<![a-z0-9])(?:spdx-license-identifier|licen[cs]e)[\"']?[ \t]*[:=][ \t\"'(]*" + IDENTIFIER
-    + rf"(?:[ \t)]+(?:or|and)[ \t(]+{IDENTIFIER}|[ \t)]+with[ \t]+[a-z0-9.-]+){{0,20}}"
+    + rf"(?:[ \t)]+(?:or|and)[ \t(]+{IDENTIFIER}|[ \t)]+with[ \t]+[a-z0-9.-]+)*+"
 )
 IN_TAG = rf"(?:[:=][ \t\"'(]*|[ \t)](?:or|and)[ \t(]+)({IDENTIFIER})"
 TAG_SURE = 0.98
@@ -168,7 +179,7 @@ def _gate() -> str:
     Short names are sought behind ``UNDER`` only: their other forms hold
     `licensed` or follow another notice.
     """
-    words = {word for _, keywords, _ in NAMES for word in keywords.split("|") if not re.search("licen[sc]e", word)}
+    words = {word for _, keywords, _ in TEXTS + NAMES for word in keywords.split("|") if not re.search("licen[sc]e", word)}
     short = "|".join(sorted({keyword.strip() for _, keyword, _ in SHORT_NAMES}))
     found = "|".join([*sorted(words), f"{UNDER}(?:{short})"]).replace(" ", "[^0-9a-z]+")
     return f"(?i)licen[sc]e|(?<![0-9a-z])(?:{found})"
@@ -176,11 +187,8 @@ def _gate() -> str:
 
 #: A text without a match holds no notice.
 KEYWORDS = _gate()
-
-
-def _rules() -> F.Column:
-    fields = ("label", "keywords", "pattern", "sure")
-    return F.array(*(F.struct(*(F.lit(value).alias(field) for field, value in zip(fields, rule))) for rule in RULES))
+#: Every notice holds one of these; they are quicker to look for.
+HINTS = ("licen", "gpl", "apache", "bsd", "cc", "wtfpl", "permission", "redistribution", "unencumbered", "commons", "domain", "under")
 
 
 def _plain(lowered: F.Column) -> F.Column:
@@ -198,49 +206,78 @@ def _tag_labels(tags: F.Column) -> F.Column:
     return F.transform(F.flatten(F.transform(tags, lambda tag: F.regexp_extract_all(tag, F.lit(IN_TAG), F.lit(1)))), label)
 
 
+def _first(cases) -> F.Column:
+    """The value of the first case whose condition holds."""
+    (condition, value), *others = cases
+    chosen = F.when(condition, F.lit(value))
+    for condition, value in others:
+        chosen = chosen.when(condition, F.lit(value))
+    return chosen
+
+
+def _label(match: F.Column) -> F.Column:
+    """The license that a match names: its last words are the name, unless it is a license text."""
+    texts = [(match.rlike(rf"(?s)^ (?:{pattern})\z"), label) for label, _, pattern in TEXTS]
+    names = [(match.rlike(rf" (?:{pattern})\z"), label) for label, _, pattern in NAMES]
+    return _first(texts + names + [(match.rlike(rf" (?:{pattern})(?: licen[cs]ed)?\z"), label) for label, _, pattern in SHORT_NAMES])
+
+
+def _sure(match: F.Column) -> F.Column:
+    """How sure a match is, by its introduction."""
+    introduced = [(match.rlike(f"^ (?:{pattern})"), sure) for pattern, sure in (*INTRODUCED, MENTIONED)]
+    short = match.rlike(rf"^ (?:(?:or|and) .*|(?:{_any(SHORT_NAMES)}) licen[cs]ed)\z")
+    return _first([(match.rlike(rf"(?s)^ (?:{_any(TEXTS)})\z"), WHOLE_TEXT), *introduced, (short, MENTIONED[1]), (F.lit(True), BARE)])
+
+
+def _marked(pattern: str) -> F.Column:
+    """The words of a text, those around each match of ``pattern`` marked."""
+    return F.split(F.regexp_replace("_plain_words", pattern, "\x01$0\x02"), " ")
+
+
+def _intervals(pattern: str) -> F.Column:
+    """(words, first, end) of each match of ``pattern``, which starts with a blank; words count from 0, ``end`` is the one after."""
+    # The text starts with a blank too, so that the mark before word k stands in part k, and the mark behind it in part k + 1.
+    at = lambda mark: F.array_compact(F.transform("_parts", lambda part, k: F.when(F.contains(part, F.lit(mark)), k.cast("long"))))
+    found = F.regexp_extract_all("_plain_words", F.lit(pattern), F.lit(0))
+    return F.zip_with(found, F.arrays_zip(at("\x01").alias("first"), at("\x02").alias("end")), lambda words, place: F.struct(words.alias("words"), place["first"].alias("first"), place["end"].alias("end")))
+
+
 def find_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with ``n_words``, ``places`` and ``notices``.
+    """``docs`` with ``n_words``, ``places``, ``notices`` and ``licenses``.
 
     ``places``: (label, word) of each basic phrase, words counted from 0.
-    ``notices``: the rules' labels, and ``doubt``, the chance that none holds.
+    ``notices``: (label, sure, first, end) of each match of the rules, from its
+    first word to the one after its last.
+    ``licenses``: the different ``labels`` of notices and SPDX tags, and
+    ``doubt``, the chance that none of them holds.
     """
     lowered = F.translate(F.col(text), UPPER, UPPER.lower())
-    held = docs.withColumn("n_words", F.coalesce(F.regexp_count(text, F.lit(LETTER_WORD)), F.lit(0)).cast("long")).withColumn(
-        "_plain_words", F.when(F.col(text).rlike(KEYWORDS), _plain(lowered))
+    hinted = reduce(or_, (F.contains(F.col("_lower"), F.lit(hint)) for hint in HINTS))
+    held = (
+        docs.withColumn("n_words", F.coalesce(F.regexp_count(text, F.lit(LETTER_WORD)), F.lit(0)).cast("long"))
+        .withColumn("_lower", F.lower(text))
+        .withColumn("_plain_words", F.when(hinted & F.col(text).rlike(KEYWORDS), _plain(lowered)))
+        .drop("_lower")
     )
     tagged = F.contains(F.col("_plain_words"), F.lit(" license")) | F.contains(F.col("_plain_words"), F.lit(" licence"))
-    held = held.withColumn("_tags", F.when(tagged, F.regexp_extract_all(lowered, F.lit(TAG), F.lit(0))).otherwise(F.array().cast("array<string>")))
-    # What the rules are tried on: the words without those of tags.
-    untagged = F.when(F.size("_tags") > 0, _plain(F.regexp_replace(lowered, TAG, " "))).otherwise(F.col("_plain_words"))
-    held = held.withColumn("_tag_labels", _tag_labels(F.col("_tags"))).withColumn("_rest", untagged)
+    tags = F.when(tagged, F.regexp_extract_all(lowered, F.lit(TAG), F.lit(0))).otherwise(F.array().cast("array<string>"))
+    known = F.col("_plain_words").isNotNull()
 
     def places(phrase: str, label: str) -> F.Column:
-        # Marks the first word of each place, then looks for marked words.
-        marked = F.split(F.ltrim(F.regexp_replace("_plain_words", f"(?<= ){phrase}(?= )", "\x01$0")), " ")
-        numbered = F.transform(marked, lambda word, k: F.when(word.startswith("\x01"), F.struct(F.lit(label).alias("label"), k.cast("long").alias("word"))))
-        return F.filter(numbered, lambda place: place.isNotNull())
-
-    def apply(state: F.Column, rule: F.Column) -> F.Column:
-        hit = F.regexp_like(state.rest, rule.pattern)
-        return F.when(
-            hit,
-            F.struct(
-                F.regexp_replace(state.rest, rule.pattern, F.lit("-")).alias("rest"),
-                F.array_append(state.labels, rule.label).alias("labels"),
-                (state.doubt * (1 - rule.sure)).alias("doubt"),
-            ),
-        ).otherwise(state)
-
-    start = F.struct(
-        F.col("_rest").alias("rest"), F.col("_tag_labels").alias("labels"), F.pow(F.lit(1 - TAG_SURE), F.size("_tag_labels")).alias("doubt")
-    )
-    tried = F.filter(_rules(), lambda rule: F.exists(rule.keywords, lambda word: F.contains(F.col("_rest"), F.concat(F.lit(" "), word))))
-    return (
-        held.withColumn("places", F.when(F.col("_plain_words").isNotNull(), F.flatten(F.array(*(places(*item) for item in BASE.items())))))
-        .withColumn("notices", F.when(F.col("_plain_words").isNotNull(), F.aggregate(tried, start, apply)))
-        .withColumn("notices", F.col("notices").dropFields("rest"))
-        .drop("_plain_words", "_tags", "_tag_labels", "_rest")
+        starts = F.transform(_marked(f" {phrase}(?= )"), lambda part, k: F.when(F.contains(part, F.lit("\x01")), F.struct(F.lit(label).alias("label"), k.cast("long").alias("word"))))
+        return F.array_compact(starts)
+
+    notices = F.transform(_intervals(SIGNATURES), lambda m: F.struct(_label(m["words"]).alias("label"), _sure(m["words"]).alias("sure"), m["first"].alias("first"), m["end"].alias("end")))
+    held = (
+        held.withColumn("_tag_labels", _tag_labels(tags)).withColumn("_parts", F.when(known, _marked(SIGNATURES)))
+        .withColumn("places", F.when(known, F.flatten(F.array(*(places(*item) for item in BASE.items())))))
+        .withColumn("notices", F.when(known, notices))
+        .withColumn("_labels", F.array_distinct(F.concat("_tag_labels", "notices.label")))
     )
+    versioned = lambda label: F.exists("_labels", lambda other: F.regexp_like(F.substring_index(other, "-", -1), F.lit("^[0-9]")) & (F.concat(label, F.lit("-"), F.substring_index(other, "-", -1)) == other))
+    doubt = F.aggregate("notices.sure", F.pow(F.lit(1 - TAG_SURE), F.size("_tag_labels")), lambda left, sure: left * (1 - sure))
+    licenses = F.struct(F.filter("_labels", lambda label: ~versioned(label)).alias("labels"), doubt.alias("doubt"))
+    return held.withColumn("licenses", F.when(known, licenses)).drop("_plain_words", "_parts", "_tag_labels", "_labels")
 
 
 def document_licenses(spark: SparkSession, location: str) -> DataFrame:
@@ -252,6 +289,6 @@ def document_licenses(spark: SparkSession, location: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", F.coalesce(F.size("places"), F.lit(0)).cast("long").alias("n_base"),
         F.array_min("places.word").alias("first_word"), F.array_max("places.word").alias("last_word"),
-        named(base).alias("base_labels"), named(F.concat(base, F.coalesce("notices.labels", none))).alias("labels"),
-        F.coalesce(1 - F.col("notices.doubt"), F.lit(0.0)).alias("score"),
+        named(base).alias("base_labels"), named(F.concat(base, F.coalesce("licenses.labels", none))).alias("labels"),
+        F.coalesce(1 - F.col("licenses.doubt"), F.lit(0.0)).alias("score"),
     )

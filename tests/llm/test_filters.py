@@ -217,7 +217,7 @@ def test_license_phrases_and_notices(make_docs, odd_rows):
         )
         assert found[k].n_words == len(words)
         assert sorted(map(tuple, found[k].places)) == places
-    labels = {k: sorted(set(found[k].notices.labels)) for k in texts}
+    labels = {k: sorted(set(found[k].licenses.labels)) for k in texts}
     assert labels == {10: ["apache-2.0"], 11: ["mit"], 12: ["gpl-3.0"], 13: ["cc-by-nc"], 14: [], 15: []} | {12: labels[12]}
     assert "gpl-3.0" in labels[12]
     assert found[1].places is None and found[1].n_words == 0
@@ -226,8 +226,8 @@ def test_license_phrases_and_notices(make_docs, odd_rows):
 def test_every_notice_form_is_reached(make_docs):
     forms = ["SPDX-License-Identifier: MIT License", "released under the terms of the MIT License", "see the MIT License"]
     rows = licenses.find_licenses(make_docs([(k, t, "s") for k, t in enumerate(forms)])).collect()
-    assert [r.notices.labels for r in sorted(rows, key=lambda r: r.doc_id)] == [["mit"]] * 3
-    doubts = [r.notices.doubt for r in sorted(rows, key=lambda r: r.doc_id)]
+    assert [r.licenses.labels for r in sorted(rows, key=lambda r: r.doc_id)] == [["mit"]] * 3
+    doubts = [r.licenses.doubt for r in sorted(rows, key=lambda r: r.doc_id)]
     assert doubts == sorted(doubts)
 
 
@@ -255,7 +255,7 @@ def spellings(parsed):
 def test_every_license_name_is_found_alone_in_a_text(make_docs):
     names = [(label, text) for label, _, name in licenses.NAMES for text in spellings(re._parser.parse(name))]
     found = licenses.find_licenses(make_docs([(k, text.upper().replace(" ", "-"), "s") for k, (_, text) in enumerate(names)]))
-    labels = {r.doc_id: r.notices and r.notices.labels for r in found.collect()}
+    labels = {r.doc_id: r.licenses and r.licenses.labels for r in found.collect()}
     assert [(name, labels[k]) for k, name in enumerate(names) if labels[k] != [name[0]]] == []
 
 
@@ -274,7 +274,36 @@ def test_the_texts_of_licenses_get_their_labels(make_docs):
         "https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa", "http://creativecommons.org/publicdomain/zero/1.0/": "cc0-1.0",
     }
     found = licenses.find_licenses(make_docs([(k, t, "s") for k, t in enumerate(texts)])).collect()
-    assert {r.text: r.notices and r.notices.labels for r in found} == {t: [label] for t, label in texts.items()}
+    assert {r.text: r.licenses and r.licenses.labels for r in found} == {t: [label] for t, label in texts.items()}
+
+
+def test_notices_are_intervals_of_words(make_docs):
+    """The license text is shortened for the test."""
+    gpl = "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007. " + "Use it with the GNU Affero General Public License. " * 300 + "END OF TERMS AND CONDITIONS"
+    parts = [
+        ("We chose", None), ("(licensed under the MIT License)", "mit"), ("or Apache License 2.0", "apache-2.0"), (", then", None),
+        (gpl, "gpl-3.0"), ("and more", None), ("ISC License", "isc"), ("ISC License", "isc"),
+    ]
+    expected, at = [], 0
+    for text, label in parts:
+        end = at + len(LETTERS.findall(lower(text)))
+        if label:
+            expected.append((label, at, end))
+        at = end
+    found = licenses.find_licenses(make_docs([(1, " ".join(text for text, _ in parts), "s")])).first()
+    assert [(n.label, n.first, n.end) for n in found.notices] == expected
+    assert found.licenses.labels == ["mit", "apache-2.0", "gpl-3.0", "isc"]
+
+
+def test_a_license_with_its_version_stands_for_bare_mentions(make_docs):
+    found = licenses.find_licenses(make_docs([(1, "Under GPLv2. See the GPL. Not CC BY, but CC BY-SA", "s")])).first()
+    assert found.licenses.labels == ["gpl-2.0", "cc-by", "cc-by-sa"]
+
+
+def test_many_notices_in_one_text_are_found_in_time(make_docs):
+    began = time.time()
+    found = licenses.find_licenses(make_docs([(1, "Redistribution and use in source and binary forms, with or without modification, are permitted. MIT License. " * 20_000, "s")])).first()
+    assert len(found.notices) == 40_000 and time.time() - began < 60
 
 
 def test_notices_without_the_word_license(make_docs):
@@ -287,7 +316,7 @@ def test_notices_without_the_word_license(make_docs):
         "the PSF License": "python-2.0",
     }
     found = licenses.find_licenses(make_docs([(k, t, "s") for k, t in enumerate(texts)])).collect()
-    assert [r.notices.labels for r in sorted(found, key=lambda r: r.doc_id)] == [[label] for label in texts.values()]
+    assert [r.licenses.labels for r in sorted(found, key=lambda r: r.doc_id)] == [[label] for label in texts.values()]
 
 
 def test_spdx_identifiers_and_short_names(make_docs):
@@ -311,5 +340,5 @@ def test_spdx_identifiers_and_short_names(make_docs):
         "Reis mit Huhn, published with an ISC report": [],
     }
     found = licenses.find_licenses(make_docs([(k, t, "s") for k, t in enumerate(texts)])).collect()
-    labels = [r.notices.labels if r.notices else [] for r in sorted(found, key=lambda r: r.doc_id)]
+    labels = [r.licenses.labels if r.licenses else [] for r in sorted(found, key=lambda r: r.doc_id)]
     assert dict(zip(texts, labels)) == texts
