@@ -117,14 +117,14 @@ def test_toxicity_on_held_out_documents(spark, sf001, make_docs, odd_rows):
     assert toxicity.score(make_docs(odd_rows), model).where("toxicity.score between 0 and 1").count() == len(odd_rows)
 
 
-def plain_verdict(url):
+def plain_verdict(url, rules=urls.RULES):
     host, path = "", ""
     if url and "://" in url:
         rest = url.split("://", 1)[1]
         cut = min([rest.find(c) for c in "/?#" if c in rest] + [len(rest)])
         host, rest = "".join(c.lower() if c.isascii() else c for c in rest[:cut]), rest[cut:]
         path = rest[: min([rest.find(c) for c in "?#" if c in rest] + [len(rest)])]
-    fits = [(len(h + p), v, h + p) for v, h, p in urls.RULES if (host == h or host.endswith("." + h)) and path.startswith(p)]
+    fits = [(len(h + p), v, h + p) for v, h, p in rules if (host == h or host.endswith("." + h)) and path.startswith(p)]
     return host, path, max(fits)[2] if fits else None, max(fits)[1] if fits else urls.DEFAULT
 
 
@@ -141,6 +141,17 @@ def test_url_rules_equal_a_plain_search(spark):
     assert urls.judge_urls(pages, urls.rules_table(spark).limit(0)).where("verdict = 'allow'").count() == len(got)
 
 
+def test_url_rules_of_many_lengths_and_without_a_last_slash(spark):
+    rules = [("block" if k % 2 else "allow", "a.com", "/x/" + "y" * k) for k in range(300)] + [("block", "b.org", ""), ("allow", "b.org", "/p/q/r"), ("block", "b.org", "/p/q")]
+    links = [f"http://w.a.com/x/{'y' * k}{end}" for k in (0, 1, 7, 298, 299, 400) for end in ("", "/", "z/1")]
+    links += ["http://b.org", "http://b.org/p/q", "http://b.org/p/q/", "http://b.org/p/q/rs/t", "http://c.b.org/p", "http://a.com/x", "http://a.com" + "/x" * 5000]
+    pages = spark.createDataFrame([(k, u) for k, u in enumerate(links)], "page_id long, url string")
+    got = urls.judge_urls(pages, urls.rules_table(spark, rules)).collect()
+    assert len(got) == len(links)
+    for r in got:
+        assert (r.host, r.path, r.rule, r.verdict) == plain_verdict(r.url, rules), r.url
+
+
 def test_records_of_every_kind_are_read_from_an_archive_made_elsewhere(spark, tmp_path):
     """Made-up records as other tools write them."""
     kinds = [
