@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartledger.sources.warehouse import distinct_facts, with_revenue_zero
+
 MARKET = ["country_id", "app_id"]
 ARTICLE_KEY = MARKET + ["article_id"]
 RETAILER_KEY = MARKET + ["retailer_id"]
@@ -63,6 +65,18 @@ def with_retailers(facts: DataFrame, retailers: DataFrame, columns) -> DataFrame
     return facts.join(retailers.select(*RETAILER_KEY, *cols), RETAILER_KEY, "inner")
 
 
+def segment_sales(facts: DataFrame, articles: DataFrame, columns=(), panel: DataFrame | None = None) -> DataFrame:
+    """Facts of a catalogue segment and panel, repeated rows counted once and null revenue as 0.
+
+    The joins come first: they drop most rows, and only the others are then
+    shuffled to find the repeated ones.
+    """
+    facts = with_articles(facts, articles, columns)
+    if panel is not None:
+        facts = in_panel(facts, panel)
+    return with_revenue_zero(distinct_facts(facts))
+
+
 def first_per_key(df: DataFrame, keys, order_col: str = "article_id") -> DataFrame:
     """One row per key: the row with the smallest ``order_col``.
 

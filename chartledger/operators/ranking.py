@@ -67,6 +67,51 @@ def number_kept(ranked: DataFrame, keep: Column, by=(), name: str = "line_no") -
     return _positions(kept, list(by), name)
 
 
+def rank_among_all(
+    asked: DataFrame, scored: DataFrame, members: DataFrame, key: str, measure: str, by=(), name: str = "rank"
+) -> DataFrame:
+    """``asked`` with the columns of ``scored`` and each row's rank among all ``members`` of its group.
+
+    Ranks are those of sorting every member in every ``by`` group, highest
+    ``measure`` first and then by ``key``, where members without a row in
+    ``scored`` count as 0. Yet the members are sorted once for all groups, and
+    a group sorts only its scored rows. A member at 0 stands behind the
+    positive ones, at its place among all members less the members before it
+    that are not at 0. These are counted in a table with one bit per member.
+
+    ``asked`` has the columns ``by`` and ``key``, ``scored`` one row at most
+    for each of them and no null measure; ``members`` has a column ``key``.
+    Asked keys that are no members are left out.
+    """
+    by = list(by)
+    value = F.col(measure)
+    places = rank_rows(members.select(key).distinct(), [F.col(key).asc_nulls_last()], name="_place")
+    places = places.withColumn("_block", F.shiftright(F.col("_place") - 1, 6)).withColumn("_bit", (F.col("_place") - 1) % 64)
+    total = places.count()
+    ranked = rank_rows(scored, desc_then(measure, key), by, name="_sorted")
+    groups = ranked.groupBy(*by).agg(F.count_if(value > 0).alias("_above"), F.count(F.lit(1)).alias("_scored"))
+
+    bits = ranked.where(value != 0).join(places, key).groupBy(*by, "_block").agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_bit"))).alias("_bits")
+    )
+    blocks = groups.select(*by, F.explode(F.sequence(F.lit(0), F.lit(max(total - 1, 0) // 64))).alias("_block"))
+    earlier = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.join(bits, [*by, "_block"], "left").withColumn("_before", F.sum(F.bit_count("_bits")).over(earlier))
+
+    out = asked.join(ranked, [*by, key], "left").join(places, key)
+    out = out.join(F.broadcast(groups), by, "left").join(blocks, [*by, "_block"], "left")
+    lower_bits = F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("long"), F.col("_bit")))
+    before = F.coalesce("_before", F.lit(0)) + F.coalesce(F.bit_count(F.col("_bits").bitwiseAND(lower_bits)), F.lit(0))
+    rank = (
+        F.when(value > 0, F.col("_sorted"))
+        .when(value < 0, F.col("_sorted") + total - F.col("_scored"))
+        .otherwise(F.coalesce("_above", F.lit(0)) + F.col("_place") - before)
+    )
+    return out.withColumn(name, rank.cast("int")).drop(
+        "_place", "_block", "_bit", "_sorted", "_above", "_scored", "_bits", "_before"
+    )
+
+
 def top_n(df: DataFrame, order, n: int, by=(), name: str = "rank") -> DataFrame:
     """Rank within ``by`` groups and keep ranks 1..n.
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from chartledger.config import ALL_CHANNELS, APP, DE, DOWNLOAD, FREE_STREAM, PANEL_EXCLUDED_A, PANEL_EXCLUDED_B, PHYSICAL, PREMIUM_STREAM
 from chartledger.functions.calendar import is_valid_day_key
 from chartledger.operators.filters import catalog_filter, retailer_panel
-from chartledger.operators.joins import in_panel, small, with_articles
+from chartledger.operators.joins import segment_sales, small, with_articles
 from chartledger.operators.measures import measure, pivot_channels, zero
 from chartledger.operators.ranking import desc_then, rank_rows
 from chartledger.plans.sqlfiles import sql_file
-from chartledger.sources.warehouse import clean_facts, distinct_facts, read_warehouse, scan_sales
+from chartledger.sources.warehouse import distinct_facts, read_warehouse, scan_sales
 
 
 def chart_run_history(spark: SparkSession, location: str) -> DataFrame:
@@ -51,7 +51,7 @@ def distributor_market_shares(spark: SparkSession, location: str) -> DataFrame:
     articles = wh.articles.where(catalog_filter(None, APP, music_only=True))
     known = F.col("panel_group").isNotNull() & ~F.col("panel_group").isin(*PANEL_EXCLUDED_B)
     panel = wh.retailers.where((F.col("country_id") != DE) | known)
-    facts = in_panel(with_articles(clean_facts(wh, "W", channels=ALL_CHANNELS), articles, ["distributor"]), panel)
+    facts = segment_sales(scan_sales(wh, "W", channels=ALL_CHANNELS), articles, ["distributor"], panel)
     market = ["country_id", "channel_id", "year"]
     weekly = (
         facts.withColumn("year", F.floor(F.col("period_key") / 100).cast("int"))
@@ -83,10 +83,10 @@ def ranking_corrections(spark: SparkSession, location: str) -> DataFrame:
     wh = read_warehouse(spark, location)
     loads = wh.loads.where("grain = 'W' and feed = 'D'").where((F.col("country_id") == DE) & (F.col("app_id") == APP))
     first_load = loads.groupBy("period_key").agg(F.min("loaded_at").alias("_first_load"))
-    facts = clean_facts(wh, "W", country=DE, channels=[PHYSICAL, DOWNLOAD])
-    facts = in_panel(facts, retailer_panel(wh.retailers, PANEL_EXCLUDED_A, DE, APP))
+    facts = scan_sales(wh, "W", country=DE, channels=[PHYSICAL, DOWNLOAD])
+    panel = retailer_panel(wh.retailers, PANEL_EXCLUDED_A, DE, APP)
     articles = wh.articles.where(catalog_filter(DE, APP, feeds=["D"], runs=["DWN"]))
-    facts = with_articles(facts, articles, ["product_id"]).join(small(first_load), "period_key")
+    facts = segment_sales(facts, articles, ["product_id"], panel).join(small(first_load), "period_key")
     early = F.col("loaded_at") <= F.col("_first_load")
     sums = facts.groupBy("period_key", "product_id").agg(
         *(measure(F.coalesce(F.sum(F.when(early, F.col(c))), zero())).alias(f"first_{c}") for c in ("units", "revenue")),

@@ -12,13 +12,13 @@ from chartledger.config import APP, AT, CH, DE, DOWNLOAD, PANEL_EXCLUDED_A, PHYS
 from chartledger.functions.cleaning import average_price, format_code_4, genre_code_short
 from chartledger.operators.disclosure import fan_out, mask_unless, own_rows
 from chartledger.operators.filters import catalog_filter, retailer_panel
-from chartledger.operators.joins import in_panel, small, with_articles
+from chartledger.operators.joins import ARTICLE_KEY, segment_sales, small, with_articles
 from chartledger.operators.measures import sum_sales
 from chartledger.plans.defaults import newest
 from chartledger.plans.sqlfiles import newest_sql, sql_file
 from chartledger.sources.files import LATIN1, UTF8
 from chartledger.sources.schemas import FACT_TABLES
-from chartledger.sources.warehouse import Warehouse, clean_facts, read_warehouse
+from chartledger.sources.warehouse import Warehouse, read_warehouse, scan_sales
 
 OWN_COLUMNS = [
     "recipient", "period_key", "article_id", "isrc", "artist", "title", "format_id", "firm_code",
@@ -54,12 +54,12 @@ def own_article_sales(wh: Warehouse, spec: OwnSalesSpec, period: int) -> DataFra
     The entitlement join runs after the article sums, on the small
     aggregated side, and never below a rank.
     """
-    facts = clean_facts(wh, spec.grain, country=spec.country, first=period, last=period, channels=spec.channels)
-    facts = in_panel(facts, retailer_panel(wh.retailers, spec.panel_excluded, spec.country, APP))
+    facts = scan_sales(wh, spec.grain, country=spec.country, first=period, last=period, channels=spec.channels)
+    panel = retailer_panel(wh.retailers, spec.panel_excluded, spec.country, APP)
     articles = wh.articles.where(catalog_filter(spec.country, APP, feeds=["D"], runs=["DWN"]))
     attrs = ["isrc", "artist", "title", "format_id", "firm_code", "display_code"]
-    facts = with_articles(facts, articles, attrs)
-    sums = sum_sales(facts, ["period_key", "article_id", *attrs])
+    sums = sum_sales(segment_sales(facts, articles, panel=panel), ["period_key", *ARTICLE_KEY])
+    sums = with_articles(sums, articles, attrs)
     owned = own_rows(sums, wh.ownership, spec.key_kind)
     out = owned.withColumn("avg_price", average_price("revenue", "units")).select(*OWN_COLUMNS)
     return out.orderBy("recipient", F.desc("units"), "article_id")
@@ -96,14 +96,13 @@ PHYSICAL_CH_COLUMNS = [
 
 def physical_sums(wh: Warehouse, week: int, country: int = CH, feed: str = "I", run: str = "INT") -> DataFrame:
     """Weekly physical sales per article with week bounds."""
-    facts = clean_facts(wh, "W", country=country, first=week, last=week, channels=[PHYSICAL])
-    facts = facts.where(F.col("sales_feed") == feed)
+    facts = scan_sales(wh, "W", country=country, first=week, last=week, channels=[PHYSICAL]).where(F.col("sales_feed") == feed)
     articles = wh.articles.where(catalog_filter(country, APP, feeds=[feed], runs=[run]))
     attrs = [
         "ean", "artist", "title", "main_product_id", "format_code", "format", "genre_code", "genre",
         "display_code", "distributor", "label",
     ]
-    facts = with_articles(facts, articles, attrs)
+    facts = segment_sales(facts, articles, attrs)
     sums = facts.groupBy("period_key", "country_id", "app_id", "article_id").agg(
         F.sum("units").cast("decimal(18,4)").alias("units"),
         F.sum("revenue").cast("decimal(18,4)").alias("revenue"),

@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from chartledger.config import APP, AT, CH, DE, DOWNLOAD, PANEL_EXCLUDED_A, PHYSICAL
 from chartledger.functions.cleaning import average_price
 from chartledger.operators.filters import catalog_filter, retailer_panel
-from chartledger.operators.joins import in_panel, product_headers, with_articles
+from chartledger.operators.joins import product_headers, segment_sales
 from chartledger.operators.measures import sum_sales
 from chartledger.operators.ranking import desc_then, number_kept, rank_rows
 from chartledger.plans.defaults import PeriodNotReady, newest, previous_month_key, run_date
 from chartledger.plans.sqlfiles import newest_sql, sql_file
 from chartledger.sources.schemas import FACT_TABLES
-from chartledger.sources.warehouse import Warehouse, clean_facts, read_warehouse
+from chartledger.sources.warehouse import Warehouse, read_warehouse, scan_sales
 
 HEADER_COLUMNS = ["isrc", "artist", "title", "label", "distributor_short", "archive_no", "firm_code"]
 
@@ -59,12 +59,12 @@ def product_sums(
     ``periods`` restricts the range [first, last] to a list of periods.
     """
     last = first if last is None else last
-    facts = clean_facts(wh, spec.grain, country=spec.country, first=first, last=last, channels=spec.channels)
+    facts = scan_sales(wh, spec.grain, country=spec.country, first=first, last=last, channels=spec.channels)
     if periods is not None:
         facts = facts.where(F.col("period_key").isin([int(p) for p in periods]))
-    facts = in_panel(facts, retailer_panel(wh.retailers, spec.panel_excluded, spec.country, APP))
+    panel = retailer_panel(wh.retailers, spec.panel_excluded, spec.country, APP)
     articles = wh.articles.where(catalog_filter(spec.country, APP, feeds=["D"], runs=["DWN"]))
-    facts = with_articles(facts, articles, ["product_id"])
+    facts = segment_sales(facts, articles, ["product_id"], panel)
     return sum_sales(facts, ["period_key", "product_id"])
 
 
@@ -196,9 +196,7 @@ def product_rankings(wh: Warehouse, grains=("W", "M"), channels=(PHYSICAL, DOWNL
     articles = wh.articles.where(catalog_filter(None, APP, feeds=["D"], runs=["DWN"]))
     sums = None
     for grain in grains:
-        facts = clean_facts(wh, grain, channels=list(channels))
-        facts = with_articles(facts, articles, ["product_id"])
-        facts = in_panel(facts, wh.retailers)
+        facts = segment_sales(scan_sales(wh, grain, channels=channels), articles, ["product_id"], wh.retailers)
         s = sum_sales(facts, ["period_key", "country_id", "product_id"]).withColumn("grain", F.lit(grain))
         sums = s if sums is None else sums.unionByName(s)
     ranked = rank_rows(sums, desc_then("units", "product_id"), by=["grain", "period_key", "country_id"])
@@ -220,14 +218,13 @@ def weekly_rankings(wh: Warehouse, week: int, specs=WEEKLY_MARKETS) -> DataFrame
     one scan and ranked per market.
     """
     countries = [s.country for s in specs]
-    facts = clean_facts(wh, "W", country=countries, first=week, last=week, channels=[PHYSICAL, DOWNLOAD])
+    facts = scan_sales(wh, "W", country=countries, first=week, last=week, channels=[PHYSICAL, DOWNLOAD])
     panel = None
     for spec in specs:
         p = retailer_panel(wh.retailers, spec.panel_excluded, spec.country, APP)
         panel = p if panel is None else panel.unionByName(p)
-    facts = in_panel(facts, panel)
     articles = wh.articles.where(catalog_filter(countries, APP, feeds=["D"], runs=["DWN"]))
-    facts = with_articles(facts, articles, ["product_id"])
+    facts = segment_sales(facts, articles, ["product_id"], panel)
     sums = sum_sales(facts, ["country_id", "product_id"])
     ranked = rank_rows(sums, desc_then("units", "product_id"), by=["country_id"])
     headers = product_headers(

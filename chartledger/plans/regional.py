@@ -21,7 +21,7 @@ from chartledger.operators.measures import measure, merge_regions, zero
 from chartledger.operators.ranking import rank_rows
 from chartledger.plans.load_log import ready_download_days
 from chartledger.plans.sqlfiles import sql_file
-from chartledger.sources.warehouse import Warehouse, clean_facts, read_warehouse
+from chartledger.sources.warehouse import Warehouse, distinct_facts, read_warehouse, scan_sales, with_revenue_zero
 
 REPORT_COLUMNS = [
     "rank", "work_id", "region_id", "region_name", "ean", "title", "artist", "format", "genre", "firm_code",
@@ -36,7 +36,7 @@ SIDES = {
 
 def region_sales(wh: Warehouse, first: int | None = None, last: int | None = None, country: int = DE) -> DataFrame:
     """Per (day, work, merged region): physical and download units and revenue."""
-    facts = clean_facts(wh, "T", country=country, first=first, last=last, channels=[PHYSICAL, DOWNLOAD])
+    facts = scan_sales(wh, "T", country=country, first=first, last=last, channels=[PHYSICAL, DOWNLOAD])
     articles = wh.articles.where(catalog_filter(country, APP, music_only=True, matched=True))
     facts = with_articles(facts, articles, ["work_id", "feed", "run"])
     panel = wh.retailers.where(F.col("panel_group").isNotNull() & ~F.col("panel_group").isin(list(PANEL_EXCLUDED_B)))
@@ -48,6 +48,7 @@ def region_sales(wh: Warehouse, first: int | None = None, last: int | None = Non
         )
         side_of = F.when(cond, F.lit(side)) if side_of is None else side_of.when(cond, F.lit(side))
     facts = facts.withColumn("_side", side_of).where(F.col("_side").isNotNull())
+    facts = with_revenue_zero(distinct_facts(facts))
     facts = facts.withColumn("region_id", merge_regions("region_id", REGION_MERGES))
     aggs = []
     for side in SIDES:

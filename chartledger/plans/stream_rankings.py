@@ -18,12 +18,12 @@ from chartledger.config import APP, DE, FREE_STREAM, PREMIUM_STREAM
 from chartledger.functions.calendar import fiscal_start, is_valid_month_key, month_from_index, month_index, year_start
 from chartledger.functions.cleaning import release_date_text
 from chartledger.operators.filters import catalog_filter, exclude_articles
-from chartledger.operators.joins import product_headers, with_articles, with_retailers
+from chartledger.operators.joins import product_headers, segment_sales, with_articles
 from chartledger.operators.measures import measure, pivot_channels, sum_sales
 from chartledger.operators.ranking import desc_then, rank_rows
 from chartledger.plans.defaults import newest
 from chartledger.plans.sqlfiles import newest_sql, sql_file
-from chartledger.sources.warehouse import Warehouse, clean_facts, read_warehouse
+from chartledger.sources.warehouse import Warehouse, clean_facts, read_warehouse, scan_sales
 
 SPANS = ("month", "ytd", "fytd")
 
@@ -64,9 +64,8 @@ def stream_month_sums(wh: Warehouse, first: int, last: int, country: int = DE) -
     articles = exclude_articles(
         wh.articles.where(catalog_filter(country, APP, **STREAM_SEGMENT)), wh.blocked_articles
     )
-    facts = clean_facts(wh, "M", country=country, first=first, last=last, channels=[PREMIUM_STREAM, FREE_STREAM])
-    facts = with_articles(facts, articles, ["product_id"])
-    facts = with_retailers(facts, wh.retailers, [])
+    facts = scan_sales(wh, "M", country=country, first=first, last=last, channels=[PREMIUM_STREAM, FREE_STREAM])
+    facts = segment_sales(facts, articles, ["product_id"], wh.retailers)
     sums = pivot_channels(
         facts, ["period_key", "product_id"], {"premium": PREMIUM_STREAM, "free": FREE_STREAM}, values=("units",)
     )

@@ -141,30 +141,46 @@ def read_archive(spark, path: str) -> DataFrame:
 
 # Delivery progress ---------------------------------------------------------------
 
-def record_delivered(spark, path: str, report: str, country_id: int, grain: str, period_key) -> None:
-    """Append delivery marks (one period or a list); call only after every write succeeded."""
+MARKS = "report string, country_id int, grain string, period_key int, chosen boolean, delivered_at timestamp"
+
+
+def record_delivered(spark, path: str, report: str, country_id: int, grain: str, period_key, chosen: bool = False) -> None:
+    """Append delivery marks (one period or a list); call only after every write succeeded.
+
+    ``chosen`` marks periods that someone asked for, out of the usual order.
+    """
     periods = period_key if isinstance(period_key, (list, tuple)) else [period_key]
     mark = spark.createDataFrame(
-        [(report, country_id, grain, int(p)) for p in periods],
-        "report string, country_id int, grain string, period_key int",
+        [(report, country_id, grain, int(p), chosen) for p in periods],
+        "report string, country_id int, grain string, period_key int, chosen boolean",
     ).withColumn("delivered_at", F.current_timestamp())
     mark.write.mode("append").parquet(path)
 
 
-def delivered_mark(spark, path: str, report: str, country_id: int, grain: str) -> int | None:
-    """The newest period delivered for a report, market and grain (None if never)."""
+def _marks(spark, path: str, report: str, country_id: int, grain: str) -> DataFrame:
+    """The delivery marks of a report, market and grain; none if nothing was delivered yet."""
     try:
-        marks = spark.read.schema(
-            "report string, country_id int, grain string, period_key int, delivered_at timestamp"
-        ).parquet(path)
+        marks = spark.read.schema(MARKS).parquet(path)
         marks.limit(1).collect()
     except AnalysisException as error:
         if not missing_path(error):
             raise
-        return None
-    row = (
-        marks.where((F.col("report") == report) & (F.col("country_id") == country_id) & (F.col("grain") == grain))
-        .agg(F.max("period_key").alias("p"))
-        .first()
-    )
-    return None if row is None or row.p is None else int(row.p)
+        marks = spark.createDataFrame([], MARKS)
+    return marks.where((F.col("report") == report) & (F.col("country_id") == country_id) & (F.col("grain") == grain))
+
+
+def delivered_mark(spark, path: str, report: str, country_id: int, grain: str) -> int | None:
+    """The newest period delivered for a report, market and grain (None if never)."""
+    return _marks(spark, path, report, country_id, grain).agg(F.max("period_key")).first()[0]
+
+
+def delivered_in_turn(spark, path: str, report: str, country_id: int, grain: str) -> tuple[int | None, set[int]]:
+    """The newest period delivered in the usual order, and the chosen ones delivered beyond it.
+
+    A chosen period does not hide older ones that are still owed.
+    """
+    marks = _marks(spark, path, report, country_id, grain)
+    in_turn = ~F.coalesce("chosen", F.lit(False))
+    mark = marks.where(in_turn).agg(F.max("period_key")).first()[0]
+    beyond = marks.where(F.col("period_key") > (mark or 0)).select("period_key").distinct()
+    return mark, {r.period_key for r in beyond.collect()}
