@@ -10,7 +10,9 @@ the next round. Only the last two of a source are settled by chance, words
 before documents.
 
 Decisions depend on the rows alone, so reruns agree. Rows that share source,
-key and size are taken alike. A null source is a source of its own; documents
+key and size form a unit: the whole part of their common expectation is certain
+too, and the cube method decides on one last row of them. Texts of any length
+count as their number of words. A null source is a source of its own; documents
 without words are taken with no effect on the totals. Other columns pass
 through; added ones replace those of the same name.
 """
@@ -98,13 +100,32 @@ def _flight(level: int):
     def run(block: pa.Table) -> pa.Table:
         block = block.sort_by([("draw", "ascending"), ("words", "ascending"), ("mix_key", "ascending")])
         source, number, blocks = (block.column(c)[0].as_py() for c in ("mix_source", "block", "blocks"))
-        sizes = [w * n for w, n in zip(block.column("words").to_pylist(), block.column("rows").to_pylist())]
-        part = settle(block.column("part").to_pylist(), sizes, random.Random(f"{source}|{number}|{level}"), blocks == 1)
+        part = settle(block.column("part").to_pylist(), block.column("words").to_pylist(), random.Random(f"{source}|{number}|{level}"), blocks == 1)
         return block.set_column(block.column_names.index("part"), "part", pa.array(part, pa.float64()))
 
     return run
 
 
+def _numbered(rows: DataFrame, unit: list[str]) -> DataFrame:
+    """``rows`` with ``mix_number``, 1, 2, ... within each unit.
+
+    Every task numbers its own rows of a unit and adds the rows of earlier
+    tasks, so that a unit of any size stays spread over the tasks.
+    """
+    rows = cut(rows.withColumn("mix_at", F.monotonically_increasing_id())).withColumn("mix_task", F.shiftright("mix_at", 33))
+    held = [*unit, "mix_task"]
+    earlier = Window.partitionBy(*unit).orderBy("mix_task").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy(*held).agg(F.count(F.lit(1)).alias("n")).select(
+        *(F.col(c).alias(f"{c}_held") for c in held), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("mix_before")
+    )
+    own = F.row_number().over(Window.partitionBy(*held).orderBy("mix_at"))
+    same = [F.col(c).eqNullSafe(F.col(f"{c}_held")) for c in held]
+    return (
+        rows.withColumn("mix_own", own).join(before, same).withColumn("mix_number", F.col("mix_before") + F.col("mix_own"))
+        .drop("mix_at", "mix_task", "mix_own", "mix_before", *(f"{c}_held" for c in held))
+    )
+
+
 def copies(sized: DataFrame, key: str = "doc_id", source: str = "source", words: str = "words", **targets) -> DataFrame:
     """``sized`` with ``source_size``, ``target`` and ``copies``: how often the mix takes each row."""
     sized = sized.drop("source_size", "target", "copies")
@@ -119,7 +140,9 @@ def copies(sized: DataFrame, key: str = "doc_id", source: str = "source", words:
     open_ = (
         units.join(small(goal), F.col("mix_source").eqNullSafe(F.col("goal_source")))
         .withColumn("whole", F.floor(expected + NEAR))
-        .withColumn("part", F.greatest(F.lit(0.0), expected - F.col("whole")))
+        .withColumn("part", F.col("rows") * F.greatest(F.lit(0.0), expected - F.col("whole")))
+        .withColumn("sure", F.floor(F.col("part") + NEAR))
+        .withColumn("part", F.greatest(F.lit(0.0), F.col("part") - F.col("sure")))
         .withColumn("blocks", F.ceil(F.col("n") / BLOCK))
         .withColumn("draw", F.xxhash64("mix_key", "words"))
         .withColumn("block", F.pmod("draw", "blocks"))
@@ -142,9 +165,20 @@ def copies(sized: DataFrame, key: str = "doc_id", source: str = "source", words:
     taken = settled[0]
     for more in settled[1:]:
         taken = taken.union(more)
-    taken = taken.select("mix_source", "mix_key", F.col("words").alias("mix_words"), "source_size", "target", (F.col("whole") + F.col("part")).cast("int").alias("copies"))
+    taken = taken.select(
+        "mix_source", "mix_key", F.col("words").alias("mix_words"), "source_size", "target",
+        F.col("whole").alias("mix_whole"), (F.col("sure") + F.col("part")).alias("mix_more"), F.col("rows").alias("mix_rows"),
+    )
     same = F.col(source).eqNullSafe(F.col("mix_source")) & F.col(key).eqNullSafe(F.col("mix_key")) & (F.col(words) == F.col("mix_words"))
-    return sized.join(taken, same).drop("mix_source", "mix_key", "mix_words")
+    single, repeated = F.col("mix_rows") == 1, F.col("mix_rows") > 1
+    out = sized.join(taken.where(single), same).withColumn("mix_number", F.lit(1).cast("long"))
+    if not units.where("rows > 1").isEmpty():
+        out = out.unionByName(_numbered(sized.join(taken.where(repeated), same), ["mix_source", "mix_key", "mix_words"]))
+    # `mix_more` rows of a unit are taken once more than the others.
+    more = (F.col("mix_number") <= F.col("mix_more")).cast("int")
+    return out.withColumn("copies", (F.col("mix_whole") + more).cast("int")).drop(
+        "mix_source", "mix_key", "mix_words", "mix_whole", "mix_more", "mix_rows", "mix_number"
+    )
 
 
 def word_count(text: str = "text") -> F.Column:

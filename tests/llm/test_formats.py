@@ -56,6 +56,19 @@ def test_mix_meets_targets_and_repeats_itself(make_docs, odd_rows, monkeypatch):
     assert mixing.mix(docs.drop("size").limit(0)).count() == 0
 
 
+def test_sources_of_many_repeated_rows_meet_their_targets(spark, make_docs):
+    # made up: a third of source a is one document, and a third of source b has no id
+    rows = [(k, "w " * (k % 50), "ab"[k % 2]) for k in range(2000)] + [(5000, "w " * 40, "a")] * 300 + [(None, "w " * 30, "b")] * 400
+    docs = make_docs(rows).withColumn("size", mixing.word_count()).repartition(7)
+    got = mixing.copies(docs, words="size", weights=(3, 2)).collect()
+    assert len(got) == len(rows)
+    for source in "ab":
+        own = [r for r in got if r.source == source]
+        assert abs(sum(r.size * r.copies for r in own) - own[0].target) <= 100
+        assert own[0].target % own[0].source_size and {r.copies for r in own if r.doc_id in (5000, None)} <= {1, 2}
+    assert len({r.copies for r in got if r.doc_id is None}) == 2
+
+
 def test_flight_keeps_words_and_documents_balanced():
     chance = random.Random(2)
     size = [float(chance.choice([1, 5, 5, 90])) for _ in range(500)]
