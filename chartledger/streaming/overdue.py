@@ -70,7 +70,9 @@ def start_overdue_loads(spark: SparkSession, source: str, weeks: DataFrame, outp
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        overdue_loads(batch, weeks).coalesce(1).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        # Few files, written apart from the join: one task that ran all of its partitions would hold their memory together.
+        overdue = overdue_loads(batch, weeks).repartition("country_id", "grain")
+        overdue.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
         batch.unpersist()
 
     return run(first.writeStream.outputMode("complete").foreachBatch(write), checkpoint, available_now)
