@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from chartledger.config import APP, DE, DOWNLOAD, PANEL_EXCLUDED_B, PHYSICAL, REGION_MERGES
 from chartledger.functions.cleaning import release_date_trimmed
 from chartledger.operators.filters import catalog_filter
-from chartledger.operators.joins import with_articles, with_retailers, work_headers
+from chartledger.operators.joins import not_collected, with_articles, with_retailers, work_headers
 from chartledger.operators.measures import measure, merge_regions, zero
 from chartledger.operators.ranking import rank_rows
 from chartledger.plans.load_log import ready_download_days
@@ -38,6 +38,8 @@ def region_sales(wh: Warehouse, first: int | None = None, last: int | None = Non
     """Per (day, work, merged region): physical and download units and revenue."""
     facts = scan_sales(wh, "T", country=country, first=first, last=last, channels=[PHYSICAL, DOWNLOAD])
     articles = wh.articles.where(catalog_filter(country, APP, music_only=True, matched=True))
+    if first is not None:  # the facts of a few days are cheap to shuffle
+        articles = not_collected(articles)
     facts = with_articles(facts, articles, ["work_id", "feed", "run"])
     panel = wh.retailers.where(F.col("panel_group").isNotNull() & ~F.col("panel_group").isin(list(PANEL_EXCLUDED_B)))
     facts = with_retailers(facts, panel, ["region_id"])

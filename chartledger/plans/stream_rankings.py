@@ -18,7 +18,7 @@ from chartledger.config import APP, DE, FREE_STREAM, PREMIUM_STREAM
 from chartledger.functions.calendar import fiscal_start, is_valid_month_key, month_from_index, month_index, year_start
 from chartledger.functions.cleaning import release_date_text
 from chartledger.operators.filters import catalog_filter, exclude_articles
-from chartledger.operators.joins import product_headers, segment_sales, with_articles
+from chartledger.operators.joins import not_collected, product_headers, segment_sales, with_articles
 from chartledger.operators.measures import measure, pivot_channels, sum_sales
 from chartledger.operators.ranking import desc_then, rank_rows
 from chartledger.plans.defaults import newest
@@ -65,7 +65,7 @@ def stream_month_sums(wh: Warehouse, first: int, last: int, country: int = DE) -
         wh.articles.where(catalog_filter(country, APP, **STREAM_SEGMENT)), wh.blocked_articles
     )
     facts = scan_sales(wh, "M", country=country, first=first, last=last, channels=[PREMIUM_STREAM, FREE_STREAM])
-    facts = segment_sales(facts, articles, ["product_id"], wh.retailers)
+    facts = segment_sales(facts, not_collected(articles), ["product_id"], wh.retailers)
     sums = pivot_channels(
         facts, ["period_key", "product_id"], {"premium": PREMIUM_STREAM, "free": FREE_STREAM}, values=("units",)
     )
